@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changefold.functions.strings import clean_attribute
 from changefold.functions.times import UNKNOWN_CHANGE_TIME, UNKNOWN_CREATION_TIME
@@ -54,20 +55,32 @@ def keyed_entries(raw: Column, spec: ChildSpec, changed: Column, created: Column
     """Array of ``struct(child_key, entry)`` for a raw child list.
 
     Elements lacking a key part are skipped; of elements sharing a key the
-    later in the list wins.  A null list stays null.
+    later in the list wins.  A null list stays null.  One pass from the end
+    of the list keeps the first sighting of each key, so each element's key
+    is built once.
     """
     usable = F.filter(raw, lambda e: has_key_parts(e, spec))
-    keyed = F.transform(usable, lambda e: F.struct(child_key(e, spec).alias("k"), e.alias("e")))
-    last = F.filter(
-        keyed,
-        lambda x, i: ~F.exists(
-            F.slice(keyed, i + 2, F.greatest(F.size(keyed), F.lit(1))), lambda y: y["k"] == x["k"]
-        ),
+    pair = T.StructType([T.StructField("k", T.StringType()), T.StructField("e", T.MapType(T.StringType(), T.StringType()))])
+    start = F.struct(
+        F.array().cast(T.ArrayType(T.StringType())).alias("seen"), F.array().cast(T.ArrayType(pair)).alias("out")
     )
-    return F.transform(
-        last,
-        lambda x: F.struct(
-            x["k"].alias("child_key"), entry_attributes(x["e"], spec, changed, created).alias("entry")
+
+    def keep_first(acc: Column, e: Column) -> Column:
+        k = child_key(e, spec)
+        added = F.struct(
+            F.array_append(acc["seen"], k).alias("seen"),
+            F.array_append(acc["out"], F.struct(k.alias("k"), e.alias("e"))).alias("out"),
+        )
+        return F.when(F.array_contains(acc["seen"], k), acc).otherwise(added)
+
+    last = F.reverse(F.aggregate(F.reverse(usable), start, keep_first)["out"])
+    return F.when(
+        raw.isNotNull(),
+        F.transform(
+            last,
+            lambda x: F.struct(
+                x["k"].alias("child_key"), entry_attributes(x["e"], spec, changed, created).alias("entry")
+            ),
         ),
     )
 

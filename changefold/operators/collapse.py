@@ -147,10 +147,69 @@ def collapse_children(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFra
 
 def collapse_batch(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     """One row per key: newest non-null scalars, newest entry per child key,
-    and the batch lineage; rows with a null key are not collapsed."""
+    and the batch lineage; rows with a null key are not collapsed.
+
+    One scan of the change rows and two aggregations.  Each change row is
+    exploded into one scalar item (its scalar columns and lineage head) plus
+    one item per child entry.  The first aggregation, by (key, collection,
+    child key), reduces the scalar items of a key (collection null) and picks
+    the winning entry of every child key; the second, by key, gathers the
+    child maps and carries the one scalar row through.
+    """
     keyed = changes.filter(F.col(spec.key).isNotNull())
-    scalars = keyed.groupBy(spec.key).agg(*latest_non_null_aggs(spec.scalars, spec), *lineage_aggs(spec))
-    scalars = scalars.withColumn(spec.lineage, F.array(lineage_from_aggs())).drop("_latest", "_first")
-    children = collapse_children(keyed, spec)
-    joined = scalars.join(children, spec.key, "left")
-    return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.table_schema.fields])
+    scalar_cols = [c for c in spec.scalars] + [spec.lineage]
+    scalar_item = F.array(
+        F.struct(
+            F.lit(None).cast("string").alias("collection"),
+            F.lit(None).cast("string").alias("child_key"),
+            F.lit(None).cast("map<string,string>").alias("entry"),
+            F.struct(*[F.col(c) for c in scalar_cols]).alias("s"),
+        )
+    )
+
+    def tagged(name: str) -> Column:
+        return F.coalesce(
+            F.transform(
+                F.map_entries(F.col(name)),
+                lambda e: F.struct(
+                    F.lit(name).alias("collection"),
+                    e["key"].alias("child_key"),
+                    e["value"].alias("entry"),
+                    F.lit(None).cast(keyed.select(F.struct(*scalar_cols)).schema[0].dataType).alias("s"),
+                ),
+            ),
+            F.array(),
+        )
+
+    items = keyed.select(
+        spec.key,
+        F.col("message_uuid").alias("_msg"),
+        F.explode(F.concat(scalar_item, *[tagged(c.name) for c in spec.children])).alias("_i"),
+    ).select(
+        spec.key, "_msg", "_i.collection", "_i.child_key", "_i.entry", *[F.col(f"_i.s.{c}").alias(c) for c in scalar_cols]
+    )
+    entry_win = F.max_by(F.struct("entry"), F.struct(F.col("entry")[ENTRY_TIME], F.col("_msg")))
+    first = items.groupBy(spec.key, "collection", "child_key").agg(
+        entry_win.alias("_w"),
+        *latest_non_null_aggs(spec.scalars, spec),
+        *lineage_aggs(spec),
+    )
+    scalars = F.struct(*[F.col(c) for c in spec.scalars], lineage_from_aggs().alias(spec.lineage))
+    child_aggs = []
+    for c in spec.children:
+        lst = F.collect_list(F.when(F.col("collection") == c.name, F.struct("child_key", "_w.entry")))
+        m = F.map_from_entries(lst)
+        child_aggs.append(F.when(F.size(m) > 0, m).alias(c.name))
+    second = first.groupBy(spec.key).agg(
+        F.first(F.when(F.col("collection").isNull(), scalars), ignorenulls=True).alias("_s"), *child_aggs
+    )
+    out = []
+    for f in spec.table_schema.fields:
+        if f.name == spec.key or f.name in spec.child_names:
+            col = F.col(f.name)
+        elif f.name == spec.lineage:
+            col = F.array(F.col(f"_s.{f.name}"))
+        else:
+            col = F.col(f"_s.{f.name}")
+        out.append(col.cast(f.dataType).alias(f.name))
+    return second.select(*out)

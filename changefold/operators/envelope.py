@@ -40,7 +40,11 @@ def parse_envelope(df: DataFrame, text: str = TEXT_COL, spec: EntitySpec = PROFI
     the two apart.
     """
     env = F.from_json(F.col(text), spec.envelope, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
-    out = df.withColumn(ENVELOPE_COL, env)
+    # The parse is produced by a one-element generator: filters on fields of
+    # the envelope then stay above it instead of being pushed below with the
+    # whole ``from_json`` call copied into every predicate (one parse per
+    # referenced field).
+    out = df.select("*", F.explode(F.array(env)).alias(ENVELOPE_COL))
     corrupt = F.col(ENVELOPE_COL)[CORRUPT_RECORD]
     is_object = F.when(
         corrupt.isNull(), F.lit(True)

@@ -86,12 +86,20 @@ def incoming_wins(spec: EntitySpec = PROFILE) -> Column:
     return F.col(ST + spec.version) < F.col(IN + spec.version)
 
 
-def merge_lineage(winner: str, other: str, spec: EntitySpec = PROFILE) -> Column:
-    """Lineage of a matched key: latest pair from the winner unless blank, first
-    pair the smallest (numeric time, id) of both sides, nulls last, source from
-    the stored side unless blank.  A null or empty side gives the other."""
-    w, o = head(F.col(winner + spec.lineage)), head(F.col(other + spec.lineage))
-    st, inc = head(F.col(ST + spec.lineage)), head(F.col(IN + spec.lineage))
+PREF = "_p_"
+OTHER = "_o_"
+WIN = "_incoming_wins"
+
+
+def merge_lineage(spec: EntitySpec = PROFILE) -> Column:
+    """Lineage of a matched key from the preferred (row winner) and other
+    sides: latest pair from the winner unless blank, first pair the smallest
+    (numeric time, id) of both sides, nulls last, source from the stored side
+    unless blank.  A null or empty side gives the other."""
+    w_list, o_list = F.col(PREF + spec.lineage), F.col(OTHER + spec.lineage)
+    w, o = head(w_list), head(o_list)
+    st = F.when(F.col(WIN), o).otherwise(w)
+    inc = F.when(F.col(WIN), w).otherwise(o)
 
     def pick(a: Column, b: Column) -> Column:
         return F.when(is_blank(a), b).otherwise(a)
@@ -108,36 +116,51 @@ def merge_lineage(winner: str, other: str, spec: EntitySpec = PROFILE) -> Column
         first_src[FIRST_TIMESTAMP],
         pick(st[SOURCE], inc[SOURCE]),
     )
-    w_list, o_list = F.col(winner + spec.lineage), F.col(other + spec.lineage)
     w_empty = w_list.isNull() | (F.size(w_list) == 0)
     o_empty = o_list.isNull() | (F.size(o_list) == 0)
     return F.when(w_empty, o_list).when(o_empty, w_list).otherwise(F.array(rec))
 
 
+def sides(spec: EntitySpec = PROFILE) -> list[Column]:
+    """First projection of the merge: per column, the preferred side's value
+    (the row winner, or the only side present) and the other side's value."""
+    only_st = F.col(HAS_IN).isNull()
+    only_in = F.col(HAS_ST).isNull()
+    win = F.coalesce(incoming_wins(spec), F.lit(False)) | only_in
+    out: list[Column] = [F.col(spec.key), win.alias(WIN), (only_st | only_in).alias("_unmatched")]
+    for c in spec.columns:
+        if c == spec.key:
+            continue
+        s, i = F.col(ST + c), F.col(IN + c)
+        out.append(F.when(win, i).otherwise(s).alias(PREF + c))
+        out.append(F.when(win, s).otherwise(i).alias(OTHER + c))
+    return out
+
+
 def merged_columns(spec: EntitySpec = PROFILE) -> list[Column]:
-    """Projection giving the merged row from a ``join_for_merge`` row.
+    """Second projection of the merge, over ``sides``.
 
     Unmatched rows pass through as they are.  For a matched key each scalar
     takes the winner's value unless null, each child map is merged entry by
     entry with the winner taking ties, and lineage follows ``merge_lineage``.
+    Keeping the side choice in its own projection keeps each generated
+    method small enough to be compiled by the JIT.
     """
-    only_st = F.col(HAS_IN).isNull()
-    only_in = F.col(HAS_ST).isNull()
-    win = incoming_wins(spec)
+    unmatched = F.col("_unmatched")
     out: list[Column] = []
     for f in spec.table_schema.fields:
         c = f.name
         if c == spec.key:
             out.append(F.col(c))
             continue
-        s, i = F.col(ST + c), F.col(IN + c)
+        p, o = F.col(PREF + c), F.col(OTHER + c)
         if c in spec.child_names:
-            matched = F.when(win, merge_keyed_maps(i, s)).otherwise(merge_keyed_maps(s, i))
+            matched = merge_keyed_maps(p, o)
         elif c == spec.lineage:
-            matched = F.when(win, merge_lineage(IN, ST, spec)).otherwise(merge_lineage(ST, IN, spec))
+            matched = merge_lineage(spec)
         else:
-            matched = F.when(win, F.coalesce(i, s)).otherwise(F.coalesce(s, i))
-        out.append(F.when(only_st, s).when(only_in, i).otherwise(matched).cast(f.dataType).alias(c))
+            matched = F.coalesce(p, o)
+        out.append(F.when(unmatched, p).otherwise(matched).cast(f.dataType).alias(c))
     return out
 
 
@@ -146,7 +169,7 @@ def upsert(
 ) -> DataFrame:
     """Merged table rows: stored rows without incoming are unchanged, incoming
     rows without stored are inserted, matched keys merge by version."""
-    return join_for_merge(stored, incoming, strategy, spec).select(*merged_columns(spec))
+    return join_for_merge(stored, incoming, strategy, spec).select(*sides(spec)).select(*merged_columns(spec))
 
 
 def upsert_outcomes(stored: DataFrame, incoming: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:

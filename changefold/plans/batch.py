@@ -16,13 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.operators.collapse import collapse_batch
 from changefold.operators.derive import derive_changes
-from changefold.operators.envelope import rejected_records, valid_records, validate_messages
+from changefold.operators.envelope import REASON_COL, TEXT_COL, validate_messages
 from changefold.operators.merge import (
     DEFAULT_BROADCAST_ROWS,
     choose_strategy,
@@ -60,10 +59,11 @@ def seed_table(spark: SparkSession, stored: DataFrame, table: str, spec: EntityS
     write_table(evolve_schema(stored, spec), table, spec)
 
 
-def quarantine_rejects(validated: DataFrame, keep: tuple[str, ...], quarantine: str, batch_id: int) -> None:
+def quarantine_rejects(changes: DataFrame, keep: tuple[str, ...], quarantine: str, batch_id: int) -> None:
     """Write one batch's rejected records, with payload text and reason."""
     (
-        rejected_records(validated, keep)
+        changes.filter(F.col(REASON_COL).isNotNull())
+        .select(*keep, TEXT_COL, REASON_COL)
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
@@ -81,19 +81,27 @@ def stage_incoming(
     now,
     spec: EntitySpec,
 ) -> DataFrame:
-    """Validate, quarantine, derive and collapse; write the collapsed batch to staging.
+    """Validate, derive, quarantine and collapse; the collapsed batch is staged.
 
-    Records are parsed once: the validated records are persisted for the
-    two consumers (quarantine and derivation) and released afterwards.
+    Every record is parsed once: the derived rows of all records, with their
+    rejection reason (and payload text for rejects), are written to staging
+    in one job.  The quarantine and the collapse both read that columnar
+    copy, which also cuts the lineage back to the source.
     """
-    validated = validate_messages(messages, payload, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine:
-            quarantine_rejects(validated, keep, quarantine, batch_id)
-        changes = derive_changes(valid_records(validated), (), now, spec)
-        collapse_batch(changes, spec).write.mode("overwrite").parquet(f"{staging}/incoming")
-    finally:
-        validated.unpersist()
+    validated = validate_messages(messages, payload, spec)
+    extra = (*keep, REASON_COL)
+    rows = derive_changes(
+        validated.withColumn(TEXT_COL, F.when(F.col(REASON_COL).isNotNull(), F.col(TEXT_COL))),
+        (*extra, TEXT_COL),
+        now,
+        spec,
+    )
+    rows.write.mode("overwrite").parquet(f"{staging}/changes")
+    changes = spark.read.parquet(f"{staging}/changes")
+    if quarantine:
+        quarantine_rejects(changes, keep, quarantine, batch_id)
+    valid = changes.filter(F.col(REASON_COL).isNull())
+    collapse_batch(valid, spec).write.mode("overwrite").parquet(f"{staging}/incoming")
     return spark.read.schema(spec.table_schema).parquet(f"{staging}/incoming")
 
 

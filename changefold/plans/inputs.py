@@ -17,7 +17,7 @@ from changefold.operators.derive import derive_changes
 from changefold.operators.envelope import valid_records, validate_messages
 from changefold.operators.merge import evolve_schema, upsert
 from changefold.profile import PROFILE
-from changefold.sources.topic import FEED_KEYS, read_feed
+from changefold.sources.topic import FEED_KEYS, read_feed, spread
 
 FEED = "profile_feed"
 ARCHIVE = "profile_archive"
@@ -31,12 +31,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, FEED))
+    """Topic records, spread over the cluster when the table has few splits."""
+    return spread(read_feed(spark, table_path(data_dir, FEED)))
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, ARCHIVE)).select(
-        F.col("archive_key").cast("bigint"), F.col("payload").cast("binary"), F.col("file_path").cast("string")
+    """Archived records, spread over the cluster when the table has few splits."""
+    return spread(
+        spark.read.parquet(table_path(data_dir, ARCHIVE)).select(
+            F.col("archive_key").cast("bigint"), F.col("payload").cast("binary"), F.col("file_path").cast("string")
+        )
     )
 
 

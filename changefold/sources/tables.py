@@ -19,6 +19,8 @@ into the integer 1).
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -103,6 +105,21 @@ def partition_folder(pair: tuple, spec: EntitySpec = PROFILE) -> str:
     )
 
 
+def written_partitions(df: DataFrame, spec: EntitySpec = PROFILE) -> set[tuple]:
+    """Partition value pairs of a partitioned Parquet folder, from its file
+    names (listed on the driver, no Spark job)."""
+    pairs = set()
+    for path in df.inputFiles():
+        values = []
+        for name in spec.partition_by:
+            marker = f"/{name}="
+            i = path.rfind(marker)
+            v = path[i + len(marker):].split("/", 1)[0] if i >= 0 else None
+            values.append(None if v in (None, NULL_PARTITION) else unquote(v))
+        pairs.add(tuple(values))
+    return pairs
+
+
 def partitions_of(df: DataFrame, spec: EntitySpec = PROFILE) -> list[tuple]:
     """Distinct partition value pairs of a DataFrame, collected.
 
@@ -140,7 +157,7 @@ def publish(spark: SparkSession, table: str, staging: str, spec: EntitySpec = PR
         .partitionBy(*spec.partition_by)
         .parquet(table)
     )
-    written = set(partitions_of(rows, spec))
+    written = written_partitions(rows, spec)
     data_schema = StructType([f for f in spec.table_schema.fields if f.name not in spec.partition_by])
     empty = spark.createDataFrame([], data_schema)
     for pair in touched:

@@ -61,3 +61,18 @@ def read_messages(
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Topic records at rest (one Parquet table)."""
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when the source yields fewer splits.
+
+    Parsing and deriving messages is CPU-bound and narrow, so a source with
+    one large split (one Parquet row group, few topic partitions) would run
+    it on one core.  A source that already has enough splits is returned as
+    it is: no shuffle is added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
