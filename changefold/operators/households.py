@@ -28,7 +28,7 @@ def undirected_edges(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{work_dir(df.sparkSession)}/rdd")
     return df.checkpoint(eager=True)
 

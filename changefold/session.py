@@ -22,10 +22,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "changefold") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "changefold",
+    extra_conf: dict[str, str] | None = None,
+) -> SparkSession:
     """A session with the recommended settings, for scripts and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -33,22 +38,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for staged batches, checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a fresh temporary folder (which is then recorded in
-    the session); a cluster session must name a shared folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without either gets a fresh temporary folder,
+    kept for the life of its application; a cluster session must name a
+    shared folder.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="changefold-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    app = sc.applicationId
+    if app not in _LOCAL_WORK:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
+        path = tempfile.mkdtemp(prefix="changefold-")
+        sc.setCheckpointDir(os.path.join(path, "rdd"))
+        _LOCAL_WORK[app] = path
+    return _LOCAL_WORK[app]
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
