@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(
     master: str = "local[*]",
     shuffle_partitions: int = 8,
@@ -30,7 +33,11 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings, for scripts and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    conf = dict(RECOMMENDED_CONF)
+    if master.startswith("local"):
+        # In local mode every task runs in the driver's JVM.
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
+    for k, v in {**conf, **(extra_conf or {})}.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

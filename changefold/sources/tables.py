@@ -71,14 +71,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def sort_for_write(df: DataFrame, spec: EntitySpec = PROFILE, num_partitions: int | None = None) -> DataFrame:
-    """Range-partition by (partition columns, key) and sort within tasks.
+    """Lay rows out for a partitioned write, sorted by (partition columns, key).
 
-    A large table partition is spread over several tasks instead of one, and
-    each task writes few partitions, in key order.
+    The ``rebalance`` hint lets adaptive execution size the write tasks from
+    the actual shuffle output: small table partitions are packed together
+    and a skewed one (such as the null partition) is split over several
+    tasks, without a sampling pass over the input.  An explicit
+    ``num_partitions`` range-partitions instead.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [*spec.partition_by, spec.key]
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    if num_partitions:
+        laid_out = df.repartitionByRange(num_partitions, *cols)
+    else:
+        laid_out = df.hint("rebalance", *spec.partition_by)
+    return laid_out.sortWithinPartitions(*cols)
 
 
 def write_table(df: DataFrame, path: str, spec: EntitySpec = PROFILE, num_partitions: int | None = None) -> None:
