@@ -4,3 +4,29 @@ Every helper here takes and returns ``Column`` objects, so they compose into
 projections that stay inside whole-stage code generation (or, for the
 higher-order functions on child lists, inside the JVM), with no Python UDFs.
 """
+
+import functools
+
+from pyspark import SparkContext
+
+
+def per_session(fn):
+    """Memoise a builder of column expressions for the active Spark context.
+
+    Expressions are plain descriptions that can be reused by any DataFrame
+    with the referenced columns; building big ones (child-list lambdas,
+    merge projections) costs many calls into the JVM, so every batch of a
+    stream reuses the ones built for the first.  Arguments are keyed by
+    identity.
+    """
+    cache: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args):
+        plain = (str, int, type(None), tuple)
+        key = (id(SparkContext._active_spark_context), *(a if isinstance(a, plain) else id(a) for a in args))
+        if key not in cache:
+            cache[key] = fn(*args)
+        return cache[key]
+
+    return wrapper

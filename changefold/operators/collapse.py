@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from changefold.functions import per_session
 from changefold.functions.children import ENTRY_TIME
 from changefold.functions.lineage import (
     FIRST_TIMESTAMP,
@@ -145,19 +147,12 @@ def collapse_children(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFra
     return winners.groupBy(spec.key).agg(*aggs)
 
 
-def collapse_batch(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
-    """One row per key: newest non-null scalars, newest entry per child key,
-    and the batch lineage; rows with a null key are not collapsed.
-
-    One scan of the change rows and two aggregations.  Each change row is
-    exploded into one scalar item (its scalar columns and lineage head) plus
-    one item per child entry.  The first aggregation, by (key, collection,
-    child key), reduces the scalar items of a key (collection null) and picks
-    the winning entry of every child key; the second, by key, gathers the
-    child maps and carries the one scalar row through.
-    """
-    keyed = changes.filter(F.col(spec.key).isNotNull())
-    scalar_cols = [c for c in spec.scalars] + [spec.lineage]
+@per_session
+def _collapse_plan(spec: EntitySpec):
+    """Column expressions of ``collapse_batch``, built once per session."""
+    scalar_cols = [*spec.scalars, spec.lineage]
+    types = {f.name: f.dataType for f in spec.table_schema.fields}
+    scalar_type = T.StructType([T.StructField(c, types[c]) for c in scalar_cols])
     scalar_item = F.array(
         F.struct(
             F.lit(None).cast("string").alias("collection"),
@@ -175,34 +170,33 @@ def collapse_batch(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
                     F.lit(name).alias("collection"),
                     e["key"].alias("child_key"),
                     e["value"].alias("entry"),
-                    F.lit(None).cast(keyed.select(F.struct(*scalar_cols)).schema[0].dataType).alias("s"),
+                    F.lit(None).cast(scalar_type).alias("s"),
                 ),
             ),
             F.array(),
         )
 
-    items = keyed.select(
-        spec.key,
+    explode_cols = [
+        F.col(spec.key),
         F.col("message_uuid").alias("_msg"),
         F.explode(F.concat(scalar_item, *[tagged(c.name) for c in spec.children])).alias("_i"),
-    ).select(
-        spec.key, "_msg", "_i.collection", "_i.child_key", "_i.entry", *[F.col(f"_i.s.{c}").alias(c) for c in scalar_cols]
-    )
+    ]
+    flat_cols = [
+        F.col(spec.key),
+        F.col("_msg"),
+        F.col("_i.collection").alias("collection"),
+        F.col("_i.child_key").alias("child_key"),
+        F.col("_i.entry").alias("entry"),
+        *[F.col(f"_i.s.{c}").alias(c) for c in scalar_cols],
+    ]
     entry_win = F.max_by(F.struct("entry"), F.struct(F.col("entry")[ENTRY_TIME], F.col("_msg")))
-    first = items.groupBy(spec.key, "collection", "child_key").agg(
-        entry_win.alias("_w"),
-        *latest_non_null_aggs(spec.scalars, spec),
-        *lineage_aggs(spec),
-    )
+    first_aggs = [entry_win.alias("_w"), *latest_non_null_aggs(spec.scalars, spec), *lineage_aggs(spec)]
     scalars = F.struct(*[F.col(c) for c in spec.scalars], lineage_from_aggs().alias(spec.lineage))
-    child_aggs = []
+    second_aggs = [F.first(F.when(F.col("collection").isNull(), scalars), ignorenulls=True).alias("_s")]
     for c in spec.children:
         lst = F.collect_list(F.when(F.col("collection") == c.name, F.struct("child_key", "_w.entry")))
         m = F.map_from_entries(lst)
-        child_aggs.append(F.when(F.size(m) > 0, m).alias(c.name))
-    second = first.groupBy(spec.key).agg(
-        F.first(F.when(F.col("collection").isNull(), scalars), ignorenulls=True).alias("_s"), *child_aggs
-    )
+        second_aggs.append(F.when(F.size(m) > 0, m).alias(c.name))
     out = []
     for f in spec.table_schema.fields:
         if f.name == spec.key or f.name in spec.child_names:
@@ -212,4 +206,21 @@ def collapse_batch(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
         else:
             col = F.col(f"_s.{f.name}")
         out.append(col.cast(f.dataType).alias(f.name))
-    return second.select(*out)
+    return explode_cols, flat_cols, first_aggs, second_aggs, out
+
+
+def collapse_batch(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """One row per key: newest non-null scalars, newest entry per child key,
+    and the batch lineage; rows with a null key are not collapsed.
+
+    One scan of the change rows and two aggregations.  Each change row is
+    exploded into one scalar item (its scalar columns and lineage head) plus
+    one item per child entry.  The first aggregation, by (key, collection,
+    child key), reduces the scalar items of a key (collection null) and picks
+    the winning entry of every child key; the second, by key, gathers the
+    child maps and carries the one scalar row through.
+    """
+    explode_cols, flat_cols, first_aggs, second_aggs, out = _collapse_plan(spec)
+    items = changes.filter(F.col(spec.key).isNotNull()).select(*explode_cols).select(*flat_cols)
+    first = items.groupBy(spec.key, "collection", "child_key").agg(*first_aggs)
+    return first.groupBy(spec.key).agg(*second_aggs).select(*out)

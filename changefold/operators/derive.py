@@ -24,18 +24,17 @@ from changefold.functions.times import (
     version_millis,
 )
 from changefold.operators.envelope import envelope_field
+from changefold.functions import per_session
 from changefold.profile import LINEAGE_SOURCE, PROFILE
 from changefold.spec import ChildSpec, EntitySpec
 
 RAW_PREFIX = "_raw_"
 
 
-def clean_fields(valid: DataFrame, keep: tuple[str, ...], spec: EntitySpec = PROFILE) -> DataFrame:
-    """First stage: cleaned envelope fields, normalised change time, raw child lists.
-
-    ``message_source`` is kept as sent; every other text field is cleaned.
-    """
-    cols: list[Column] = [F.col(k) for k in keep]
+@per_session
+def cleaned_columns(spec: EntitySpec) -> list[Column]:
+    """Stage-one columns: cleaned envelope fields, normalised change time, raw child lists."""
+    cols: list[Column] = []
     for name, path in spec.fields:
         raw = envelope_field(path)
         if name == "changed_date_time":
@@ -46,20 +45,20 @@ def clean_fields(valid: DataFrame, keep: tuple[str, ...], spec: EntitySpec = PRO
             cols.append(clean_string(raw).alias(name))
     for child in spec.children:
         cols.append(envelope_field(f"message.{child.source}").alias(RAW_PREFIX + child.name))
-    return valid.select(*cols)
+    return cols
 
 
-def derive_changes(
-    valid: DataFrame,
-    keep: tuple[str, ...] = (),
-    now: _dt.datetime | str | None = None,
-    spec: EntitySpec = PROFILE,
-) -> DataFrame:
-    """One change row per valid message, in the table's column order plus ``keep``.
+def clean_fields(valid: DataFrame, keep: tuple[str, ...], spec: EntitySpec = PROFILE) -> DataFrame:
+    """First stage: cleaned envelope fields, normalised change time, raw child lists.
 
-    ``valid`` holds parsed, validated records (see ``validate_messages``).
+    ``message_source`` is kept as sent; every other text field is cleaned.
     """
-    stage = clean_fields(valid, keep, spec)
+    return valid.select(*[F.col(k) for k in keep], *cleaned_columns(spec))
+
+
+@per_session
+def derived_columns(spec: EntitySpec, now: str | None) -> list[Column]:
+    """Stage-two columns, in table order: versions, partitions, child maps, lineage."""
     changed = F.col("changed_date_time")
     created = F.col("created_date_time")
     parts = date_partitions(created)
@@ -73,10 +72,26 @@ def derive_changes(
     }
     for child in spec.children:
         derived[child.name] = key_children(F.col(RAW_PREFIX + child.name), child, changed, created)
-    out = [F.col(k) for k in keep]
-    for f in spec.table_schema.fields:
-        out.append((derived[f.name] if f.name in derived else F.col(f.name)).cast(f.dataType).alias(f.name))
-    return stage.select(*out)
+    return [
+        (derived[f.name] if f.name in derived else F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in spec.table_schema.fields
+    ]
+
+
+def derive_changes(
+    valid: DataFrame,
+    keep: tuple[str, ...] = (),
+    now: _dt.datetime | str | None = None,
+    spec: EntitySpec = PROFILE,
+) -> DataFrame:
+    """One change row per valid message, in the table's column order plus ``keep``.
+
+    ``valid`` holds parsed, validated records (see ``validate_messages``).
+    """
+    if isinstance(now, _dt.datetime):
+        now = now.strftime("%Y-%m-%d %H:%M:%S")
+    stage = clean_fields(valid, keep, spec)
+    return stage.select(*[F.col(k) for k in keep], *derived_columns(spec, now))
 
 
 def derive_child_rows(

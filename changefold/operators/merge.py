@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefold.functions import per_session
 from changefold.functions.children import merge_keyed_maps
 from changefold.functions.lineage import (
     FIRST_TIMESTAMP,
@@ -59,18 +60,27 @@ def choose_strategy(batch_rows: int, broadcast_rows: int = DEFAULT_BROADCAST_ROW
     return "broadcast" if batch_rows <= broadcast_rows else "shuffle"
 
 
+@per_session
+def _prefixed_columns(spec: EntitySpec, prefix: str, flag: str, present: tuple[str, ...]) -> list[Column]:
+    cols = [F.col(spec.key)]
+    for f in spec.table_schema.fields:
+        if f.name == spec.key:
+            continue
+        value = F.col(f.name) if f.name in present else F.lit(None)
+        cols.append(value.cast(f.dataType).alias(prefix + f.name))
+    cols.append(F.lit(True).alias(flag))
+    return cols
+
+
 def _prefixed(df: DataFrame, prefix: str, flag: str, spec: EntitySpec) -> DataFrame:
-    return df.select(
-        F.col(spec.key),
-        *[F.col(c).alias(prefix + c) for c in spec.columns if c != spec.key],
-        F.lit(True).alias(flag),
-    )
+    """The table's columns (missing ones as typed nulls) under a prefix, plus a presence flag."""
+    return df.select(*_prefixed_columns(spec, prefix, flag, tuple(df.columns)))
 
 
 def join_for_merge(stored: DataFrame, incoming: DataFrame, strategy: str, spec: EntitySpec = PROFILE) -> DataFrame:
     """Stored and incoming rows side by side on the key, in either physical shape."""
-    s = _prefixed(evolve_schema(stored, spec), ST, HAS_ST, spec)
-    i = _prefixed(evolve_schema(incoming, spec), IN, HAS_IN, spec)
+    s = _prefixed(stored, ST, HAS_ST, spec)
+    i = _prefixed(incoming, IN, HAS_IN, spec)
     if strategy == "shuffle":
         return s.join(i, spec.key, "full")
     if strategy != "broadcast":
@@ -121,6 +131,7 @@ def merge_lineage(spec: EntitySpec = PROFILE) -> Column:
     return F.when(w_empty, o_list).when(o_empty, w_list).otherwise(F.array(rec))
 
 
+@per_session
 def sides(spec: EntitySpec = PROFILE) -> list[Column]:
     """First projection of the merge: per column, the preferred side's value
     (the row winner, or the only side present) and the other side's value."""
@@ -137,6 +148,7 @@ def sides(spec: EntitySpec = PROFILE) -> list[Column]:
     return out
 
 
+@per_session
 def merged_columns(spec: EntitySpec = PROFILE) -> list[Column]:
     """Second projection of the merge, over ``sides``.
 
@@ -226,8 +238,8 @@ def change_feed(
 ) -> DataFrame:
     """Row-level changes between two snapshots of the table: ``insert``,
     ``delete``, ``update_preimage`` and ``update_postimage`` rows."""
-    b = _prefixed(evolve_schema(before, spec), "_b_", "_has_b", spec)
-    a = _prefixed(evolve_schema(after, spec), "_a_", "_has_a", spec)
+    b = _prefixed(before, "_b_", "_has_b", spec)
+    a = _prefixed(after, "_a_", "_has_a", spec)
     j = b.join(a, spec.key, "full")
     differs = F.lit(False)
     for c in spec.columns:
