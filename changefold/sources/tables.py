@@ -19,7 +19,7 @@ into the integer 1).
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,21 +111,6 @@ def partition_folder(pair: tuple, spec: EntitySpec = PROFILE) -> str:
     )
 
 
-def written_partitions(df: DataFrame, spec: EntitySpec = PROFILE) -> set[tuple]:
-    """Partition value pairs of a partitioned Parquet folder, from its file
-    names (listed on the driver, no Spark job)."""
-    pairs = set()
-    for path in df.inputFiles():
-        values = []
-        for name in spec.partition_by:
-            marker = f"/{name}="
-            i = path.rfind(marker)
-            v = path[i + len(marker):].split("/", 1)[0] if i >= 0 else None
-            values.append(None if v in (None, NULL_PARTITION) else unquote(v))
-        pairs.add(tuple(values))
-    return pairs
-
-
 def partitions_of(df: DataFrame, spec: EntitySpec = PROFILE) -> list[tuple]:
     """Distinct partition value pairs of a DataFrame, collected.
 
@@ -135,9 +120,10 @@ def partitions_of(df: DataFrame, spec: EntitySpec = PROFILE) -> list[tuple]:
     return [tuple(r) for r in df.select(*spec.partition_by).distinct().collect()]
 
 
-def stage_rows(rows: DataFrame, staging: str, spec: EntitySpec = PROFILE, num_partitions: int | None = None) -> None:
-    """Write the new contents of the touched partitions to the staging folder."""
-    write_table(rows, f"{staging}/rows", spec, num_partitions)
+def stage_rows(rows: DataFrame, staging: str, spec: EntitySpec = PROFILE) -> None:
+    """Write the new contents of the touched partitions to the staging folder,
+    unpartitioned (a few files); the table layout is made when publishing."""
+    rows.select(*spec.columns).write.mode("overwrite").parquet(f"{staging}/rows")
 
 
 def stage_touched(spark: SparkSession, pairs: list[tuple], staging: str, spec: EntitySpec = PROFILE) -> None:
@@ -151,24 +137,34 @@ def staged_touched(spark: SparkSession, staging: str, spec: EntitySpec = PROFILE
     return [tuple(r) for r in spark.read.schema(schema).parquet(f"{staging}/touched").collect()]
 
 
-def publish(spark: SparkSession, table: str, staging: str, spec: EntitySpec = PROFILE) -> None:
+def publish(
+    spark: SparkSession,
+    table: str,
+    staging: str,
+    spec: EntitySpec = PROFILE,
+    layout: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Swap the staged partitions into the table and empty touched partitions
-    that received no rows.  Safe to repeat."""
+    that received no rows.  Safe to repeat.
+
+    ``layout`` arranges the rows into write tasks (default ``sort_for_write``).
+    """
     rows = read_table(spark, f"{staging}/rows", spec)
     touched = staged_touched(spark, staging, spec)
     (
-        rows.write.mode("overwrite")
+        (layout or sort_for_write)(rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", COMPRESSION)
         .partitionBy(*spec.partition_by)
         .parquet(table)
     )
-    written = written_partitions(rows, spec)
+    present = set(partitions_of(rows, spec))
     data_schema = StructType([f for f in spec.table_schema.fields if f.name not in spec.partition_by])
     empty = spark.createDataFrame([], data_schema)
     for pair in touched:
         folder = f"{table.rstrip('/')}/{partition_folder(pair, spec)}"
-        if pair not in written and path_exists(spark, folder):
+        if pair not in present and path_exists(spark, folder):
             empty.coalesce(1).write.mode("overwrite").option("compression", COMPRESSION).parquet(folder)
 
 
@@ -179,7 +175,6 @@ def rewrite_partitions(
     touched: list[tuple],
     staging: str,
     spec: EntitySpec = PROFILE,
-    num_partitions: int | None = None,
 ) -> None:
     """Stage then publish new contents for the ``touched`` partitions.
 
@@ -188,7 +183,7 @@ def rewrite_partitions(
     """
     if not is_complete(spark, f"{staging}/rows"):
         stage_touched(spark, touched, staging, spec)
-        stage_rows(rows, staging, spec, num_partitions)
+        stage_rows(rows, staging, spec)
     publish(spark, table, staging, spec)
 
 
@@ -244,20 +239,19 @@ def compact_table(
     pairs = [tuple(r[p] for p in spec.partition_by) for r in plan]
     table = read_table(spark, path, spec).filter(partition_filter(pairs, spec))
     sizes = spark.createDataFrame(plan, chosen.schema)
-    cond = [table[p].eqNullSafe(sizes[p]) for p in spec.partition_by]
-    bucketed = table.join(F.broadcast(sizes), cond, "inner").select(
-        *[table[c] for c in spec.columns],
-        F.pmod(F.xxhash64(table[spec.key]), sizes["target_files"]).alias("_bucket"),
-    )
     total = max(1, sum(int(r["target_files"]) for r in plan))
-    laid_out = bucketed.repartition(total, *spec.partition_by, "_bucket").drop("_bucket")
     stage_touched(spark, pairs, staging, spec)
-    (
-        laid_out.sortWithinPartitions(*spec.partition_by, spec.key)
-        .write.mode("overwrite")
-        .option("compression", COMPRESSION)
-        .partitionBy(*spec.partition_by)
-        .parquet(f"{staging}/rows")
-    )
-    publish(spark, path, staging, spec)
+    stage_rows(table, staging, spec)
+
+    def by_target_files(rows: DataFrame) -> DataFrame:
+        cond = [rows[p].eqNullSafe(sizes[p]) for p in spec.partition_by]
+        bucket = F.pmod(F.xxhash64(rows[spec.key]), sizes["target_files"]).alias("_bucket")
+        spread = rows.join(F.broadcast(sizes), cond, "inner").select(*[rows[c] for c in spec.columns], bucket)
+        return (
+            spread.repartition(total, *spec.partition_by, "_bucket")
+            .drop("_bucket")
+            .sortWithinPartitions(*spec.partition_by, spec.key)
+        )
+
+    publish(spark, path, staging, spec, layout=by_target_files)
     return pairs
