@@ -39,8 +39,12 @@ ST = "_st_"
 HAS_IN = "_has_in"
 HAS_ST = "_has_st"
 
-# Largest batch, in rows, that is broadcast to the stored side by default.
+# Largest batch that is broadcast to the stored side by default: rows, and
+# bytes once decoded (estimated from its compressed size on storage).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 512 * 1024 * 1024
+# Assumed ratio of decoded to compressed Parquet bytes for that estimate.
+DECODED_TO_STORED = 10
 
 
 def evolve_schema(df: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
@@ -55,9 +59,18 @@ def evolve_schema(df: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     )
 
 
-def choose_strategy(batch_rows: int, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> str:
-    """``broadcast`` when the batch's measured row count is within the bound."""
-    return "broadcast" if batch_rows <= broadcast_rows else "shuffle"
+def choose_strategy(
+    batch_rows: int,
+    stored_bytes: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> str:
+    """``broadcast`` when the batch's measured rows and its estimated decoded
+    size are both within their bounds, else ``shuffle``."""
+    small = batch_rows <= broadcast_rows
+    if stored_bytes is not None:
+        small = small and stored_bytes * DECODED_TO_STORED <= broadcast_bytes
+    return "broadcast" if small else "shuffle"
 
 
 @per_session

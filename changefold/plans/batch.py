@@ -37,6 +37,7 @@ from changefold.sources.tables import (
     publish,
     read_table,
     stage_rows,
+    stored_bytes,
     stage_touched,
     write_table,
 )
@@ -131,7 +132,7 @@ def process_batch(
         return BatchOutcome(batch_id, republished=True)
     incoming = stage_incoming(spark, messages, staging, keep, payload, quarantine, batch_id, now, spec)
     n = incoming.count()
-    strategy = choose_strategy(n, broadcast_rows)
+    strategy = choose_strategy(n, stored_bytes(spark, f"{staging}/incoming"), broadcast_rows)
     stored = read_table(spark, table, spec)
     if prune:
         touched = partitions_of(touched_partitions(stored, incoming, strategy, spec), spec)

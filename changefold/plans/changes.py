@@ -33,8 +33,10 @@ from changefold.operators.envelope import (
     REASON_COL,
     envelope_field,
     read_envelope,
+    rejected_records,
     valid_records,
 )
+from changefold.session import job_dir
 from changefold.plans import inputs as I
 from changefold.profile import CHILD_BY_NAME, PREFERENCES, PROFILE
 from changefold.sources.topic import FEED_KEYS
@@ -46,8 +48,13 @@ def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record: its cleaned customer number and rejection reason (null when valid)."""
-    return I.validated_feed(spark, data_dir).select(*FEED_KEYS, "customer_number", REASON_COL)
+    """Every topic record: its cleaned customer number and rejection reason
+    (null when valid).  Rejected records, with their payload text, are
+    written to a quarantine folder under the working folder."""
+    validated = I.validated_feed(spark, data_dir)
+    quarantine = f"{job_dir(spark, 'message-rejects')}/quarantine"
+    rejected_records(validated, FEED_KEYS).write.mode("overwrite").parquet(quarantine)
+    return validated.select(*FEED_KEYS, "customer_number", REASON_COL)
 
 
 def derive_changes(spark: SparkSession, data_dir: str) -> DataFrame:

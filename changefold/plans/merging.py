@@ -28,7 +28,8 @@ from changefold.operators.collapse import collapse_batch
 from changefold.plans import inputs as I
 from changefold.plans.batch import process_batch, seed_table
 from changefold.session import job_dir
-from changefold.sources.tables import read_table
+from changefold.profile import PROFILE, stored_spec
+from changefold.sources.tables import read_table, write_table
 
 # Version of changed_date_time '2026-01-15 00:00:00.000': the as-of cutoff.
 AS_OF_CUTOFF = 1768435200000
@@ -83,8 +84,17 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows widened to the full profile schema."""
-    return M.evolve_schema(I.store(spark, data_dir))
+    """Widen the stored table to the full profile schema in place.
+
+    The table is written with the stored rows' own columns; reading it with
+    the full declared schema is the widening: files without the family
+    collections read them as null, and later merges write all columns.  No
+    stored row is rewritten.
+    """
+    table = f"{job_dir(spark, 'evolve')}/table"
+    stored = I.store(spark, data_dir)
+    write_table(stored.select(*[c for c in PROFILE.columns if c in stored.columns]), table, stored_spec(stored))
+    return read_table(spark, table)
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:

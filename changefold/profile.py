@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import types as T
 
 from changefold.functions.strings import rename_embedded_keys
@@ -209,3 +211,10 @@ PROFILE = EntitySpec(
     partition_by=("created_year", "created_month"),
     table_schema=TABLE_SCHEMA,
 )
+
+
+def stored_spec(df, spec: EntitySpec = PROFILE) -> EntitySpec:
+    """``spec`` narrowed to the table columns ``df`` has (for writing an older table layout)."""
+    present = set(df.columns)
+    schema = T.StructType([f for f in spec.table_schema.fields if f.name in present])
+    return replace(spec, table_schema=schema)

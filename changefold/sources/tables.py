@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path`` on storage (one file-system call)."""
+    p, fs = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
