@@ -186,3 +186,18 @@ SELECT customer_number, message_time, message_uuid, message_source, message_name
        source_records, created_year, created_month
 FROM profile_store
 """
+
+
+# Reference SQL (DuckDB) for ``earliest_record_id``: the smallest first-record
+# time as text, ties to the earliest list position.
+EARLIEST_RECORD_SQL = """
+WITH e AS (
+  SELECT customer_number, r.m AS m, r.p AS p
+  FROM profile_store, LATERAL (SELECT unnest(source_records) AS m, generate_subscripts(source_records, 1) AS p) r
+)
+SELECT s.customer_number,
+       (SELECT arg_min(e.m['first_record_uuid'], (e.m['first_record_timestamp'], e.p))
+        FROM e WHERE e.customer_number = s.customer_number AND e.m['first_record_timestamp'] IS NOT NULL)
+         AS earliest_record_uuid
+FROM profile_store s
+"""

@@ -31,6 +31,7 @@ SQL_CASES = [
     (maintenance.validate_actions, maintenance.ACTION_REJECTS_SQL),
     (archive.archive_misfiled, archive.ARCHIVE_MISFILED_SQL),
     (archive.filter_message_day, archive.MESSAGE_DAY_SQL),
+    (merging.earliest_record_id, merging.EARLIEST_RECORD_SQL),
 ]
 
 
