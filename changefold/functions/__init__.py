@@ -16,15 +16,16 @@ def per_session(fn):
     Expressions are plain descriptions that can be reused by any DataFrame
     with the referenced columns; building big ones (child-list lambdas,
     merge projections) costs many calls into the JVM, so every batch of a
-    stream reuses the ones built for the first.  Arguments are keyed by
-    identity.
+    stream reuses the ones built for the first.  Entries are keyed by the
+    application id, plain arguments by value and others by identity.
     """
     cache: dict = {}
 
     @functools.wraps(fn)
     def wrapper(*args):
         plain = (str, int, type(None), tuple)
-        key = (id(SparkContext._active_spark_context), *(a if isinstance(a, plain) else id(a) for a in args))
+        sc = SparkContext._active_spark_context
+        key = (sc.applicationId if sc else None, *(a if isinstance(a, plain) else id(a) for a in args))
         if key not in cache:
             cache[key] = fn(*args)
         return cache[key]
