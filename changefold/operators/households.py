@@ -1,72 +1,18 @@
-"""Households: connected components of the family and linked-account relations.
-
-Labels are propagated with DataFrame joins and aggregates: every node starts
-with the smallest of itself and its neighbours, then each round takes the
-smallest label among its neighbours and jumps to its label's label (pointer
-jumping), which at least halves the remaining distance to the component's
-smallest node.  Every round's labels are checkpointed to the shared
-checkpoint folder, so the plan does not grow with the number of rounds.  A
-busy node (many edges) is handled by partial aggregation and adaptive
-skew-join splitting; no component is ever gathered into one task.
-"""
+"""Households: connected components of the family and linked-account relations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.session import work_dir
-
-
-def undirected_edges(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Both directions of every edge, without self loops, nulls or repeats."""
-    e = pairs.select(F.col(a).alias("src"), F.col(b).alias("dst")).filter(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
-    )
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{work_dir(df.sparkSession)}/rdd")
-    return df.checkpoint(eager=True)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, label)`` with ``label`` the smallest node of its component.
-
-    ``edges`` holds both directions (``src``, ``dst``), as ``undirected_edges`` gives.
-    """
-    edges = _checkpoint(edges)
-    labels = edges.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label")).withColumnRenamed(
-        "src", "node"
-    )
-    labels = _checkpoint(labels)
-    for _ in range(max_rounds):
-        via_neighbours = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        best = via_neighbours.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = best.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+from changefold.operators.components import connected_components
 
 
 def household_groups(pairs: DataFrame) -> DataFrame:
     """Per customer in any relation: its household id (smallest customer
     number of the component, as text) and the household's size."""
-    labels = connected_components(undirected_edges(pairs))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("customer_number"), F.col("label").alias("group_id"), "group_size"
+    labels = connected_components(pairs)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("customer_number"), F.col("component").alias("group_id"), "group_size"
     )

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -75,3 +75,11 @@ def work_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one job run under the working folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's shared checkpoint folder."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_dir(df.sparkSession)}/rdd")
+    return df.checkpoint(eager=True)
