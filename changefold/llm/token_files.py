@@ -64,11 +64,21 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known = Remembered(lambda word: next(self.all_ids([word])))
-
-    def all_ids(self, words: list[bytes]) -> Iterator[bytes]:
-        texts = [w.decode() for w in words]
-        return (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        self.known = Remembered(lambda word: self.all_ids([word])[0])
+
+    def all_ids(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids.  Signs after a letter or digit are tokens of their own, so words that
+        differ only in them are tokenised once."""
+        stems = []
+        for word in words:
+            stem = word.rstrip(b".,!?;:")
+            stems.append(stem if stem != word and stem[-1:].isalnum() else word)
+        wanted = {x for w, s in zip(words, stems) for x in (s, w[len(s) :])}
+        found = {x: self.known[x] for x in wanted if x in self.known}
+        new = list(wanted - found.keys())
+        texts = [w.decode() for w in new]
+        found |= zip(new, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        return [found[s] + found[w[len(s) :]] for w, s in zip(words, stems)]
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids as bytes of 32-bit numbers."""
