@@ -27,7 +27,7 @@ def per_session(fn):
         sc = SparkContext._active_spark_context
         key = (sc.applicationId if sc else None, *(a if isinstance(a, plain) else id(a) for a in args))
         if key not in cache:
-            cache[key] = fn(*args)
-        return cache[key]
+            cache[key] = args, fn(*args)  # an id stays taken as long as its object is held
+        return cache[key][1]
 
     return wrapper

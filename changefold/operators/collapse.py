@@ -67,7 +67,7 @@ def lineage_aggs(spec: EntitySpec = PROFILE) -> list[Column]:
     )
     first = F.min_by(
         F.struct(h[FIRST_UUID].alias("fru"), h[FIRST_TIMESTAMP].alias("frt")),
-        F.struct(numeric_order(h[FIRST_TIMESTAMP]).alias("t"), h[FIRST_UUID]),
+        F.struct(numeric_order(h[FIRST_TIMESTAMP]).alias("t"), h[FIRST_UUID].isNull().alias("no_id"), h[FIRST_UUID]),
     )
     return [latest.alias("_latest"), first.alias("_first")]
 
@@ -136,17 +136,6 @@ def latest_map_entries(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFr
     )
 
 
-def collapse_children(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
-    """One row per key holding every child map; keys without entries are absent."""
-    winners = latest_map_entries(changes, spec)
-    aggs = []
-    for c in spec.children:
-        lst = F.collect_list(F.when(F.col("collection") == c.name, F.struct("child_key", "entry")))
-        m = F.map_from_entries(lst)
-        aggs.append(F.when(F.size(m) > 0, m).alias(c.name))
-    return winners.groupBy(spec.key).agg(*aggs)
-
-
 @per_session
 def _collapse_plan(spec: EntitySpec):
     """Column expressions of ``collapse_batch``, built once per session."""

@@ -6,8 +6,11 @@ the declared envelope schema (never schema inference).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changefold.functions.strings import clean_string
 from changefold.functions.times import is_valid_change_time
@@ -39,7 +42,10 @@ def parse_envelope(df: DataFrame, text: str = TEXT_COL, spec: EntitySpec = PROFI
     sets it too, so only in that rare case a second, schema-free parse tells
     the two apart.
     """
-    env = F.from_json(F.col(text), spec.envelope, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
+    options = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "allowSingleQuotes": "false"}
+    # The parser stops after the first object; in a list with another element, text after it shows.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit(",0]"))) == 2
+    env = F.when(alone, F.from_json(F.col(text), spec.envelope, options))
     # The parse is produced by a one-element generator: filters on fields of
     # the envelope then stay above it instead of being pushed below with the
     # whole ``from_json`` call copied into every predicate (one parse per
@@ -48,7 +54,7 @@ def parse_envelope(df: DataFrame, text: str = TEXT_COL, spec: EntitySpec = PROFI
     corrupt = F.col(ENVELOPE_COL)[CORRUPT_RECORD]
     is_object = F.when(
         corrupt.isNull(), F.lit(True)
-    ).otherwise(F.from_json(F.col(text), "map<string,string>").isNotNull())
+    ).otherwise(F.from_json(F.col(text), "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull())
     parsed = F.col(ENVELOPE_COL).isNotNull() & is_object
     return out.withColumn(PARSED_COL, F.coalesce(parsed, F.lit(False)))
 
@@ -90,14 +96,37 @@ def validate_messages(df: DataFrame, payload: str = "payload", spec: EntitySpec
     Adds ``msg`` (decoded text), ``_envelope``, ``parsed``, the cleaned key
     column and ``reject_reason`` (null for a valid record).
     """
-    decoded = df.withColumn(TEXT_COL, decode_payload(F.col(payload)))
-    parsed = parse_envelope(decoded, spec=spec)
+    return judge_records(parse_envelope(df.withColumn(TEXT_COL, decode_payload(F.col(payload))), spec=spec), payload, spec)
+
+
+def judge_records(parsed: DataFrame, payload: str, spec: EntitySpec = PROFILE) -> DataFrame:
+    """Add the cleaned key and the rejection reason to parsed records."""
     key = clean_string(envelope_field(dict(spec.fields)[spec.key]))
     return parsed.withColumn(spec.key, F.when(F.col(PARSED_COL), key)).withColumn(
         REASON_COL, reject_reason(F.col(payload), spec)
     )
 
 
+def validate_newer_messages(df: DataFrame, payload: str = "payload", spec: EntitySpec = PROFILE) -> DataFrame:
+    """``validate_messages`` for records that may come from newer producers.
+
+    ``message.customerNumber`` stands in for a blank ``message.customerID``, and
+    ``createdDateTime`` may be an ISO local time with up to three digits of fraction.
+    """
+    message = T.StructType([*spec.envelope["message"].dataType.fields, T.StructField("customerNumber", T.StringType())])
+    wider = T.StructType([T.StructField(f.name, message if f.name == "message" else f.dataType) for f in spec.envelope.fields])
+    parsed = parse_envelope(df.withColumn(TEXT_COL, decode_payload(F.col(payload))), spec=replace(spec, envelope=wider))
+    sent = envelope_field("message")
+    own, change = clean_string(sent["customerID"]), clean_string(sent["createdDateTime"])
+    iso = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.(\d{1,3}))?$"
+    second = F.try_to_timestamp(F.regexp_extract(change, iso, 1), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    usual = F.concat(F.date_format(second, "ddMMMyyyy HH:mm:ss."), F.rpad(F.regexp_extract(change, iso, 2), 3, "0"))
+    mended = sent.withField("customerID", F.when(own.isNull() | (own == ""), sent["customerNumber"]).otherwise(own)).withField(
+        "createdDateTime", F.coalesce(usual, sent["createdDateTime"])
+    )
+    return judge_records(parsed.withColumn(ENVELOPE_COL, F.col(ENVELOPE_COL).withField("message", mended)), payload, spec)
+
+
 def valid_records(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col(REASON_COL).isNull())
 

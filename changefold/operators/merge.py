@@ -1,16 +1,11 @@
 """Merging a collapsed batch into the current-state table.
 
-The merge is a join on the key followed by one projection of ``when``
-expressions.  Two physical shapes give the same rows:
+The merge joins the sides on the key, followed by one projection of ``when``
+expressions.  Stored rows are left-joined to the batch, and batch rows whose
+key is not stored are added.  Spark picks each join from its own statistics, so
+a small batch is sent to the stored rows, which then stay where they are.
 
-* ``shuffle``: a full outer join; both sides are exchanged on the key.
-* ``broadcast``: for a batch of checked, bounded size.  Stored rows are
-  left-joined to the broadcast batch (the large side is never exchanged),
-  and the batch rows whose key is not stored are found with a second
-  broadcast of the matched keys, which are no more than the batch.
-
-``choose_strategy`` picks between them from the measured batch size.
-Keys are unique on both sides, so neither shape has a skewed key.
+Keys are unique on both sides, so no join has a skewed key.
 """
 
 from __future__ import annotations
@@ -39,13 +34,6 @@ ST = "_st_"
 HAS_IN = "_has_in"
 HAS_ST = "_has_st"
 
-# Largest batch that is broadcast to the stored side by default: rows, and
-# bytes once decoded (estimated from its compressed size on storage).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 512 * 1024 * 1024
-# Assumed ratio of decoded to compressed Parquet bytes for that estimate.
-DECODED_TO_STORED = 10
-
 
 def evolve_schema(df: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     """Pad ``df`` with typed null columns for what the table schema has and it
@@ -59,20 +47,6 @@ def evolve_schema(df: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     )
 
 
-def choose_strategy(
-    batch_rows: int,
-    stored_bytes: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> str:
-    """``broadcast`` when the batch's measured rows and its estimated decoded
-    size are both within their bounds, else ``shuffle``."""
-    small = batch_rows <= broadcast_rows
-    if stored_bytes is not None:
-        small = small and stored_bytes * DECODED_TO_STORED <= broadcast_bytes
-    return "broadcast" if small else "shuffle"
-
-
 @per_session
 def _prefixed_columns(spec: EntitySpec, prefix: str, flag: str, present: tuple[str, ...]) -> list[Column]:
     cols = [F.col(spec.key)]
@@ -90,18 +64,13 @@ def _prefixed(df: DataFrame, prefix: str, flag: str, spec: EntitySpec) -> DataFr
     return df.select(*_prefixed_columns(spec, prefix, flag, tuple(df.columns)))
 
 
-def join_for_merge(stored: DataFrame, incoming: DataFrame, strategy: str, spec: EntitySpec = PROFILE) -> DataFrame:
-    """Stored and incoming rows side by side on the key, in either physical shape."""
+def join_for_merge(stored: DataFrame, incoming: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """Stored and incoming rows side by side on the key."""
     s = _prefixed(stored, ST, HAS_ST, spec)
     i = _prefixed(incoming, IN, HAS_IN, spec)
-    if strategy == "shuffle":
-        return s.join(i, spec.key, "full")
-    if strategy != "broadcast":
-        raise ValueError(f"unknown merge strategy {strategy!r}")
-    with_stored = s.join(F.broadcast(i), spec.key, "left")
-    matched_keys = s.select(spec.key).join(F.broadcast(i.select(spec.key)), spec.key, "left_semi")
-    inserted = i.join(F.broadcast(matched_keys), spec.key, "left_anti")
-    return with_stored.unionByName(inserted, allowMissingColumns=True)
+    matched_keys = s.select(spec.key).join(i.select(spec.key), spec.key, "left_semi")
+    inserted = i.join(matched_keys, spec.key, "left_anti")
+    return s.join(i, spec.key, "left").unionByName(inserted, allowMissingColumns=True)
 
 
 def incoming_wins(spec: EntitySpec = PROFILE) -> Column:
@@ -128,7 +97,7 @@ def merge_lineage(spec: EntitySpec = PROFILE) -> Column:
         return F.when(is_blank(a), b).otherwise(a)
 
     def first_key(h: Column) -> Column:
-        return F.struct(numeric_order(h[FIRST_TIMESTAMP]), h[FIRST_UUID])
+        return F.struct(numeric_order(h[FIRST_TIMESTAMP]), h[FIRST_UUID].isNull(), h[FIRST_UUID])
 
     w_first_smaller = F.coalesce(first_key(w) <= first_key(o), F.lit(True))
     first_src = F.when(w_first_smaller, w).otherwise(o)
@@ -189,12 +158,10 @@ def merged_columns(spec: EntitySpec = PROFILE) -> list[Column]:
     return out
 
 
-def upsert(
-    stored: DataFrame, incoming: DataFrame, strategy: str = "shuffle", spec: EntitySpec = PROFILE
-) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     """Merged table rows: stored rows without incoming are unchanged, incoming
     rows without stored are inserted, matched keys merge by version."""
-    return join_for_merge(stored, incoming, strategy, spec).select(*sides(spec)).select(*merged_columns(spec))
+    return join_for_merge(stored, incoming, spec).select(*sides(spec)).select(*merged_columns(spec))
 
 
 def upsert_outcomes(stored: DataFrame, incoming: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
@@ -212,15 +179,15 @@ def upsert_outcomes(stored: DataFrame, incoming: DataFrame, spec: EntitySpec = P
 
 
 def touched_partitions(
-    stored: DataFrame, incoming: DataFrame, strategy: str = "shuffle", spec: EntitySpec = PROFILE
+    stored: DataFrame, incoming: DataFrame, spec: EntitySpec = PROFILE, always_null: bool = True
 ) -> DataFrame:
-    """Partitions a merge must rewrite: those of incoming rows, those already
-    holding incoming keys, and the null partition; each pair once."""
+    """Partitions a merge may rewrite, each pair once: those of incoming rows and
+    those already holding incoming keys, and the null partition unless
+    ``always_null`` is off."""
     parts = list(spec.partition_by)
-    keys = incoming.select(spec.key)
-    if strategy == "broadcast":
-        keys = F.broadcast(keys)
-    holding = stored.select(spec.key, *parts).join(keys, spec.key, "left_semi").select(*parts)
+    holding = stored.select(spec.key, *parts).join(incoming.select(spec.key), spec.key, "left_semi").select(*parts)
+    if not always_null:
+        return incoming.select(*parts).unionByName(holding).distinct()
     null_pair = incoming.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(p) for p in parts])
     return incoming.select(*parts).unionByName(holding).unionByName(null_pair).distinct()
 

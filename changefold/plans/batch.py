@@ -13,6 +13,7 @@ batch delivered again after a failure republishes its staged result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 import datetime as _dt
 
@@ -23,8 +24,6 @@ from changefold.operators.collapse import collapse_batch
 from changefold.operators.derive import derive_changes
 from changefold.operators.envelope import REASON_COL, TEXT_COL, validate_messages
 from changefold.operators.merge import (
-    DEFAULT_BROADCAST_ROWS,
-    choose_strategy,
     evolve_schema,
     touched_partitions,
     upsert,
@@ -37,7 +36,6 @@ from changefold.sources.tables import (
     publish,
     read_table,
     stage_rows,
-    stored_bytes,
     stage_touched,
     write_table,
 )
@@ -51,7 +49,6 @@ class BatchOutcome:
     batch_id: int
     republished: bool
     incoming_rows: int | None = None
-    strategy: str | None = None
     touched: list[tuple] | None = None
 
 
@@ -81,6 +78,7 @@ def stage_incoming(
     batch_id: int,
     now,
     spec: EntitySpec,
+    validate: Callable[..., DataFrame],
 ) -> DataFrame:
     """Validate, derive, quarantine and collapse; the collapsed batch is staged.
 
@@ -89,7 +87,7 @@ def stage_incoming(
     in one job.  The quarantine and the collapse both read that columnar
     copy, which also cuts the lineage back to the source.
     """
-    validated = validate_messages(messages, payload, spec)
+    validated = validate(messages, payload, spec)
     extra = (*keep, REASON_COL)
     rows = derive_changes(
         validated.withColumn(TEXT_COL, F.when(F.col(REASON_COL).isNotNull(), F.col(TEXT_COL))),
@@ -117,33 +115,32 @@ def process_batch(
     quarantine: str | None = None,
     now: _dt.datetime | str | None = None,
     prune: bool = True,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    validate: Callable[..., DataFrame] = validate_messages,
     spec: EntitySpec = PROFILE,
 ) -> BatchOutcome:
     """Fold one batch of raw messages into the table at ``table``.
 
     ``staging`` is this batch's own folder.  With ``prune`` the merge reads
     and rewrites only the partitions the batch touches; otherwise every
-    stored partition is rewritten.  Re-running a batch whose staging is
+    stored partition is rewritten.  ``validate`` judges the records.  Re-running a batch whose staging is
     complete only republishes it.
     """
     if is_complete(spark, f"{staging}/rows"):
         publish(spark, table, staging, spec)
         return BatchOutcome(batch_id, republished=True)
-    incoming = stage_incoming(spark, messages, staging, keep, payload, quarantine, batch_id, now, spec)
+    incoming = stage_incoming(spark, messages, staging, keep, payload, quarantine, batch_id, now, spec, validate)
     n = incoming.count()
-    strategy = choose_strategy(n, stored_bytes(spark, f"{staging}/incoming"), broadcast_rows)
     stored = read_table(spark, table, spec)
     if prune:
-        touched = partitions_of(touched_partitions(stored, incoming, strategy, spec), spec)
+        touched = partitions_of(touched_partitions(stored, incoming, spec, always_null=False), spec)
         stored = stored.filter(partition_filter(touched, spec))
     else:
         touched = sorted(
             set(partitions_of(stored, spec)) | set(partitions_of(incoming, spec)) | {(None,) * len(spec.partition_by)},
             key=lambda t: tuple("" if v is None else v for v in t),
         )
-    merged = upsert(stored, incoming, strategy, spec)
+    merged = upsert(stored, incoming, spec)
     stage_touched(spark, touched, staging, spec)
     stage_rows(merged, staging, spec)
     publish(spark, table, staging, spec)
-    return BatchOutcome(batch_id, republished=False, incoming_rows=n, strategy=strategy, touched=touched)
+    return BatchOutcome(batch_id, republished=False, incoming_rows=n, touched=touched)

@@ -72,7 +72,7 @@ def feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_batch(feed_changes(spark, data_dir, keep=()))
 
 
-def merged_profiles(spark: SparkSession, data_dir: str, strategy: str = "shuffle") -> DataFrame:
+def merged_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after merging the whole topic as one batch, computed
     without publishing (the rows ``upsert_batch`` writes)."""
-    return upsert(evolve_schema(store(spark, data_dir)), feed_batch(spark, data_dir), strategy, PROFILE)
+    return upsert(evolve_schema(store(spark, data_dir)), feed_batch(spark, data_dir), PROFILE)

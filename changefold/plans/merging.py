@@ -25,6 +25,7 @@ from changefold.functions.lineage import (
 from changefold.operators import merge as M
 from changefold.operators import reports as R
 from changefold.operators.collapse import collapse_batch
+from changefold.operators.envelope import validate_newer_messages
 from changefold.plans import inputs as I
 from changefold.plans.batch import process_batch, seed_table
 from changefold.session import job_dir
@@ -63,6 +64,28 @@ def upsert_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_feed_batch(spark, data_dir, prune=True, name="upsert-pruned")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after judging quarantined records anew and folding in those now valid.
+
+    Records of newer producers, which name the customer ``customerNumber`` or
+    write ISO times, become valid; the others go to the new quarantine with
+    the reason that still holds.
+    """
+    folder = job_dir(spark, "quarantine-replay")
+    table = f"{folder}/table"
+    seed_table(spark, I.store(spark, data_dir), table)
+    process_batch(
+        spark,
+        spark.read.parquet(I.table_path(data_dir, "profile_quarantine")).select("quarantine_id", "payload"),
+        table,
+        staging=f"{folder}/staging/batch=0",
+        keep=("quarantine_id",),
+        quarantine=f"{folder}/quarantine",
+        validate=validate_newer_messages,
+    )
+    return read_table(spark, table)
+
+
 def touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions a merge of the whole topic must rewrite."""
     return M.touched_partitions(I.store(spark, data_dir), I.feed_batch(spark, data_dir))

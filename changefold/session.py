@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
 }
 
 
-LOCAL_DRIVER_MEMORY = "16g"
+LOCAL_DRIVER_MEMORY = "8g"
 
 
 def build_session(
@@ -31,15 +31,15 @@ def build_session(
     app_name: str = "changefold",
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the recommended settings, for scripts and tests."""
+    """A session with the recommended settings; ``shuffle_partitions`` holds in local mode."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     if master.startswith("local"):
         # In local mode every task runs in the driver's JVM.
         conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for k, v in {**conf, **(extra_conf or {})}.items():
         builder = builder.config(k, v)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -31,6 +31,8 @@ from changefold.spec import EntitySpec
 # Folder name Spark gives a partition value that is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 COMPRESSION = "zstd"
+# File in a staging folder whose rows are all in the table.
+PUBLISHED = "_PUBLISHED"
 
 
 def partition_filter(pairs: list[tuple], spec: EntitySpec = PROFILE):
@@ -65,17 +67,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of all files under ``path`` on storage (one file-system call)."""
-    p, fs = _hadoop_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that says a step is done."""
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def sort_for_write(df: DataFrame, spec: EntitySpec = PROFILE, num_partitions: int | None = None) -> DataFrame:
     """Lay rows out for a partitioned write, sorted by (partition columns, key).
 
@@ -172,6 +180,18 @@ def publish(
         folder = f"{table.rstrip('/')}/{partition_folder(pair, spec)}"
         if pair not in present and path_exists(spark, folder):
             empty.coalesce(1).write.mode("overwrite").option("compression", COMPRESSION).parquet(folder)
+    mark(spark, f"{staging}/{PUBLISHED}")
+
+
+def finish_publish(spark: SparkSession, table: str, staging: str, spec: EntitySpec = PROFILE) -> bool:
+    """Publish a complete staging whose publish was interrupted; true if there was one.
+
+    Until then the table may lack a partition that only the staging holds.
+    """
+    if not is_complete(spark, f"{staging}/rows") or path_exists(spark, f"{staging}/{PUBLISHED}"):
+        return False
+    publish(spark, table, staging, spec)
+    return True
 
 
 def rewrite_partitions(
@@ -193,11 +213,6 @@ def rewrite_partitions(
     publish(spark, table, staging, spec)
 
 
-def delete_where(df: DataFrame, predicate) -> DataFrame:
-    """Rows where ``predicate`` is not true; a null predicate keeps the row."""
-    return df.filter(~F.coalesce(predicate, F.lit(False)))
-
-
 def file_layout(table_df: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     """Per data file: partition values, path, size and row count."""
     per_file = table_df.select(
@@ -236,7 +251,11 @@ def compact_table(
     Rows, values and partitions do not change.  Each chosen partition is
     spread over ``target_files`` hash buckets of the key, so one large
     partition is written by several tasks.  Returns the rewritten partitions.
+    An earlier run on the same ``staging`` is only completed, if it stopped while
+    publishing.
     """
+    if finish_publish(spark, path, staging, spec) or path_exists(spark, f"{staging}/{PUBLISHED}"):
+        return staged_touched(spark, staging, spec)
     detail = table_detail(spark, path, spec)
     chosen = compaction_candidates(detail, target_bytes).select(*spec.partition_by, "target_files")
     plan = chosen.collect()  # one row per table partition at most

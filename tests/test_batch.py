@@ -13,7 +13,7 @@ from changefold.plans.batch import process_batch
 from changefold.sources.tables import create_table, read_table
 from changefold.sources.topic import FEED_SCHEMA
 
-from conftest import feed_rows, message
+from messages import feed_rows, message
 
 
 def feed(spark, payloads):
@@ -84,12 +84,12 @@ def test_collapse_ignores_order_and_copies(spark):
     assert lineage["first_record_timestamp"] == "989" and lineage["first_record_uuid"] == "r11"
 
 
-def merge_seq(spark, *versions, strategy="shuffle"):
+def merge_seq(spark, *versions):
     """Apply one-message batches in turn; each is (change minute, message name)."""
     table = None
     for i, (minute, name) in enumerate(versions):
         inc = batch(spark, [message(changed=t(minute), name=name, uuid=f"m{i}", record=f"r{minute}", record_ts=str(minute))])
-        table = inc if table is None else upsert(table, inc, strategy)
+        table = inc if table is None else upsert(table, inc)
     return table.first()
 
 
@@ -111,7 +111,7 @@ def test_merge_sequences(spark):
     assert lineage["first_record_uuid"] == "r10" and lineage["record_uuid"] == "r30"
 
 
-def test_broadcast_equals_shuffle_and_idempotent(spark, small_dir):
+def test_merge_is_idempotent(spark, small_dir):
     from changefold.plans import inputs as I
 
     stored = evolve_schema(I.store(spark, small_dir))
@@ -123,10 +123,8 @@ def test_broadcast_equals_shuffle_and_idempotent(spark, small_dir):
             (json.dumps(r.asDict(recursive=True), sort_keys=True, default=str) for r in df.select(*cols).collect())
         )
 
-    a = upsert(stored, inc, "shuffle")
-    b = upsert(stored, inc, "broadcast")
-    assert rows(a) == rows(b)
-    assert rows(upsert(a, inc, "shuffle")) == rows(a)
+    a = upsert(stored, inc)
+    assert rows(upsert(a, inc)) == rows(a)
     assert a.count() == a.select("customer_number").distinct().count()
     feed_rows = change_feed(stored, a).groupBy("_change_type").count().collect()
     assert {r[0] for r in feed_rows} <= {"insert", "update_preimage", "update_postimage", "delete"}

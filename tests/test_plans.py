@@ -34,7 +34,8 @@ def test_pruned_merge_reads_only_touched_partitions(spark, small_dir, tmp_path):
     stored = read_table(spark, table)
     inc = I.feed_batch(spark, small_dir).filter(F.col("customer_number") == "3000000000")
     touched = partitions_of(touched_partitions(stored, inc))
-    merged = upsert(stored.filter(partition_filter(touched)), inc, "broadcast")
+    inc.write.parquet(str(tmp_path / "batch"))
+    merged = upsert(stored.filter(partition_filter(touched)), spark.read.parquet(str(tmp_path / "batch")))
     text = plan(merged)
     assert re.search(r"PartitionFilters: \[[^\]]*created_year", text)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

@@ -8,7 +8,7 @@ from changefold.operators.derive import derive_changes
 from changefold.operators.envelope import valid_records, validate_messages
 from changefold.sources.topic import FEED_SCHEMA
 
-from conftest import feed_rows, message
+from messages import feed_rows, message
 
 # Made-up messages: few customers, few change times, optional names and preferences.
 MESSAGES = st.lists(

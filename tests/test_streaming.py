@@ -10,7 +10,7 @@ from changefold.sources.topic import FEED_SCHEMA, read_messages
 from changefold.streaming.monitor import WINDOW_SCHEMA, intake_windows, start_intake_monitor
 from changefold.streaming.upsert import should_compact, stream_upsert
 
-from conftest import message
+from messages import message
 
 
 def t(n):
