@@ -36,10 +36,14 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The ids by rank, control bytes and data of some ids below 2**32."""
-    values, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
+    if len(ids) and ids.max() < 2**22:  # a table of all ids is small
+        counts, places = np.bincount(ids), ids
+        values = np.arange(len(counts))
+    else:
+        values, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     rank = np.empty(len(values), np.uint32)
-    rank[order] = np.arange(len(values), dtype=np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
     codes = rank[places]
     more = (codes > 0xFF).astype(np.uint8) + (codes > 0xFFFF) + (codes > 0xFFFFFF)
     fours = np.pad(more, (0, -len(more) % 4)).reshape(-1, 4)
@@ -85,7 +89,7 @@ class WordTokenizer:
         # Special tokens are spelt with these signs and keep their case.
         split = [((t or b"") if b"<|" in (t or b"") else (t or b"").lower()).split() for t in texts]
         self.known.learn(set().union(*split), self.all_ids)
-        return [b"".join([self.known[w] for w in words]) for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -97,8 +101,8 @@ def shared_tokenizer(path: str) -> WordTokenizer:
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: int = 1) -> None:
     """Tokenise whole texts and write them to ``path`` in ascending order of ``doc_id``, nulls first.
 
-    ``tokenizer`` is the path, on every machine, of a file for ``WordTokenizer``.  Every document ends with ``end_id``; null and empty
-    texts have no other id.
+    ``tokenizer`` is the path, on every machine, of a file for ``WordTokenizer``.
+    Every document ends with ``end_id``; null and empty texts have no other id.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
