@@ -99,7 +99,9 @@ def with_copies(draws: DataFrame, plan: DataFrame) -> DataFrame:
     once_more = (F.floor(F.col("draw") * F.col("ranges")) < F.col("last_range")) | F.coalesce(
         F.col("draw") <= F.col("last_draw"), F.lit(False)
     )
-    return draws.join(plan, "source_key").withColumn("copies", F.col("epochs") + once_more.cast("int"))
+    # One row per source.  While they are few, no document moves to its source's row.
+    few = plan.count() <= 100_000
+    return draws.join(F.broadcast(plan) if few else plan, "source_key").withColumn("copies", F.col("epochs") + once_more.cast("int"))
 
 
 def mixed_sizes(documents: DataFrame, seed: int = 11) -> DataFrame:
@@ -109,7 +111,7 @@ def mixed_sizes(documents: DataFrame, seed: int = 11) -> DataFrame:
     in id and text are taken or left together, an empty table gives no rows.
     """
     draws = checkpointed(drawn(documents.select("doc_id", "text", "source"), seed).drop("text"))
-    return with_copies(draws, mixing_plan(draws)).select(
+    return with_copies(draws, checkpointed(mixing_plan(draws))).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
 
@@ -121,7 +123,5 @@ def mix_documents(documents: DataFrame, seed: int = 11) -> DataFrame:
     draws = drawn(documents.select("doc_id", "text", "source", whole), seed)
     plan = checkpointed(mixing_plan(checkpointed(draws.select("doc_id", "source_key", "size", "draw"))))
     rows = draws.drop("text", "doc_id", "source")
-    # One row per source; without this bound on their number Spark chooses the join.
-    few = plan.count() <= 100_000
-    taken = with_copies(rows, F.broadcast(plan) if few else plan)
+    taken = with_copies(rows, plan)
     return taken.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns)
