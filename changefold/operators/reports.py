@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.functions.children import child_key, has_key_parts
+from changefold.functions.children import ENTRY_TIME, child_key, has_key_parts
 from changefold.operators.envelope import PARSED_COL, REASON_COL, envelope_field
 from changefold.functions.strings import clean_string
 from changefold.functions.times import UNKNOWN_CHANGE_TIME
@@ -229,3 +229,41 @@ def child_map_sizes(table: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     out = table.select(spec.key, *sizes)
     total = sum((F.col(names[c]) for c in spec.child_names), F.lit(0))
     return out.withColumn("total", total.cast("int"))
+
+
+def preferred_entry(entries: Column, flag: str) -> Column:
+    """The entry of a keyed map to use: flagged ``Y`` before others, then the newest, then the smallest key."""
+
+    def rank(e: Column) -> Column:
+        return F.struct(F.coalesce(e["value"][flag] == "Y", F.lit(False)), e["value"][ENTRY_TIME])
+
+    listed = F.map_entries(entries)
+    best = F.filter(listed, lambda e: rank(e).eqNullSafe(F.array_max(F.transform(listed, rank))))
+    return F.try_element_at(entries, F.array_min(F.transform(best, lambda e: e["key"])))
+
+
+LOCATION_FIELDS = ("addressline1", "postal_code", "town", "country")
+
+
+def contact_sheet(table: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """One flat row per customer with its preferred address and phone number.
+
+    An address's location is a JSON object inside a text; what it lacks, or an
+    unreadable text, gives nulls.  Customers without address and phone are left out.
+    """
+    known = table.filter((F.size("address_details") > 0) | (F.size("contact_details") > 0))
+    chosen = known.select(
+        spec.key,
+        preferred_entry(F.col("address_details"), "pref_address_flag").alias("address"),
+        preferred_entry(F.col("contact_details"), "pref_contact_flag").alias("phone"),
+    )
+    text = F.col("address")["location_details"]
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    schema = ", ".join(f"{name} string" for name in LOCATION_FIELDS)
+    location = F.when(whole, F.from_json(text, schema, {"allowSingleQuotes": "false"}))
+    return chosen.withColumn("location", location).select(
+        spec.key,
+        F.col("address")["city_code"].alias("city_code"),
+        *[F.col("location")[name].alias(name) for name in LOCATION_FIELDS],
+        *[F.col("phone")[name].alias(name) for name in ("isd_code", "area_code", "contact_no")],
+    )

@@ -6,7 +6,7 @@ returns a DataFrame; none of them writes anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.functions.children import (
@@ -128,15 +128,19 @@ def concat_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def add_source_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uncleaned source-info map of each valid record."""
-    valid = valid_records(I.validated_feed(spark, data_dir))
-    info = source_info(
+def sent_source_info() -> Column:
+    """The source-info map of a parsed record, as sent."""
+    return source_info(
         envelope_field("metadata.messageSource"),
         envelope_field("message.recordTimeStamp"),
         envelope_field("message.recordUUID"),
     )
-    return valid.select(*FEED_KEYS, info.alias("source_info"))
+
+
+def add_source_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncleaned source-info map of each valid record."""
+    valid = valid_records(I.validated_feed(spark, data_dir))
+    return valid.select(*FEED_KEYS, sent_source_info().alias("source_info"))
 
 
 def source_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +149,7 @@ def source_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The list is the output value itself, so it is gathered per customer;
     ``collect_list`` has a partial phase, and the order is applied once.
     """
-    valid = valid_records(I.validated_feed(spark, data_dir)).withColumn(
-        "info",
-        source_info(
-            envelope_field("metadata.messageSource"),
-            envelope_field("message.recordTimeStamp"),
-            envelope_field("message.recordUUID"),
-        ),
-    )
+    valid = valid_records(I.validated_feed(spark, data_dir)).withColumn("info", sent_source_info())
     joined = derive_changes_op(valid, (*FEED_KEYS, "info"))
     item = F.struct("last_updated", "message_uuid", *FEED_KEYS, "info")
     lst = F.collect_list(item)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.functions.strings import nullify_empty as empty_to_null
 from changefold.operators import actions as ACT
 from changefold.plans import inputs as I
 from changefold.plans.batch import seed_table
@@ -53,6 +54,18 @@ def purge_deleted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.read_table(spark, table).select(*STORE_COLUMNS)
 
 
+def nullify_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows with empty texts, maps and lists as null, so that late
+    messages can fill them.  The key and what lies inside maps and lists stay."""
+    kinds = ("string", "map", "array")
+    stored = I.store(spark, data_dir).select(*STORE_COLUMNS)
+    return stored.select(*[
+        empty_to_null(F.col(f.name), f.dataType.typeName()).alias(f.name)
+        if f.dataType.typeName() in kinds and f.name != PROFILE.key else F.col(f.name)
+        for f in stored.schema.fields
+    ])
+
+
 def classify_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action row with its class: insert-or-update, delete or unknown."""
     return ACT.classify_actions(I.actions(spark, data_dir))

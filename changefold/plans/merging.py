@@ -197,6 +197,10 @@ def child_map_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.child_map_sizes(I.merged_profiles(spark, data_dir))
 
 
+def contact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer of the merged table, the preferred address and phone number."""
+    return R.contact_sheet(I.merged_profiles(spark, data_dir))
+
 
 # Reference SQL (DuckDB) for ``evolve_schema``.
 WIDENED_STORE_SQL = """

@@ -166,7 +166,7 @@ def publish(
     rows = read_table(spark, f"{staging}/rows", spec)
     touched = staged_touched(spark, staging, spec)
     (
-        (layout or sort_for_write)(rows)
+        (layout(rows) if layout else sort_for_write(rows, spec))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", COMPRESSION)
