@@ -142,7 +142,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         F.struct(F.lit(label).alias("label"), F.lit(f" {phrase}(?= )").alias("pattern"), F.lit(9).alias("priority"), F.lit(0.5).alias("sure"))
         for phrase, label in PHRASES.items()
     ))
-    used = F.filter(rules(), lambda r: F.contains("words", F.concat(F.lit(" "), r["keyword"], F.lit(" "))))
+    used = F.filter(rules(), lambda r: F.contains("words", F.concat(F.lit(" "), r["keyword"])))
     empty = F.array().cast("array<struct<label:string,first:int,last:int,priority:int,sure:double>>")
     found = counted.withColumns({
         "phrases": F.coalesce(F.flatten(F.transform(known, spans)), empty),

@@ -154,12 +154,13 @@ def test_top_neighbours_match_brute_force(spark):
 
 def test_license_phrases_and_names(spark):
     odd = {1: None, 2: "", 3: "CC-BY cc by, ALL rights\nreserved", 4: "Licensed under the Apache License, Version 2.0.", 5: "accby rights reserved",
-           6: "the GNU General Public License, version 3. Released under the MIT License.", 7: "Licensed under CC BY-NC 4.0."}
+           6: "the GNU General Public License, version 3. Released under the MIT License.", 7: "Licensed under CC BY-NC 4.0.", 8: "Released under the GPLv2 or later."}
     got = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(list(odd.items()), "doc_id long, text string")).collect()}
     assert [(p.label, p.first) for p in got[3].phrases] == [("cc-by", 0), ("cc-by", 2), ("reserved", 4)] and got[3].n_words == 7
     assert got[1].n_words == 0 and got[1].phrases == got[1].detections == got[5].phrases == []
     assert [d.label for d in got[4].detections] == ["apache-2.0"]
     assert {d.label for d in got[6].detections} == {"gpl-3.0", "mit"}
+    assert [(d.label, d.first, d.last) for d in got[8].detections] == [("gpl-2.0", 0, 5)]
     assert [(d.label, d.first, d.last) for d in got[7].detections] == [("cc-by-nc", 0, 6)]
 
 
