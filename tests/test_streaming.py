@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from changefold.plans.batch import process_batch
@@ -79,14 +81,16 @@ def test_resume_after_crash_republishes(spark, tmp_path):
     land(spark, landing, BATCHES[:2])
     run(spark, landing, table, work)
 
+    crashed = []
+
     def crash(batch_id):
+        crashed.append(batch_id)
         raise Crash(batch_id)
 
     land(spark, landing, BATCHES[:3])
-    try:
+    with pytest.raises(StreamingQueryException):
         run(spark, landing, table, work, on_published=crash)
-    except Exception:
-        pass
+    assert len(crashed) == 1
     land(spark, landing, BATCHES)
     run(spark, landing, table, work)
     rows = snapshot(spark, table)
