@@ -119,13 +119,14 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     Adds ``n_words``; ``phrases`` and ``detections``, arrays of ``label``,
     ``first`` (the word at which it starts, from 0), ``last``, ``priority`` and
-    ``sure``.  Null and empty texts have no words and empty arrays.
+    ``sure``.  Null and empty texts have no words and empty arrays.  Columns of
+    ``documents`` with the names of added ones are replaced, all others stay.
     """
     text = F.coalesce("text", F.lit(""))
     lower = F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(lower, BETWEEN, " ")), F.lit(" "))
     counted = documents.withColumn("n_words", F.regexp_count(text, F.lit(WORD)).cast("long")).withColumn(
-        "words", F.when(reduce(or_, (F.contains(F.lower(text), F.lit(t)) for t in TRIGGERS)), plain)
+        "_words", F.when(reduce(or_, (F.contains(F.lower(text), F.lit(t)) for t in TRIGGERS)), plain)
     )
 
     def spans(rule: Column) -> Column:
@@ -136,17 +137,17 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
                 rule["priority"].alias("priority"), rule["sure"].alias("sure"),
             )
 
-        return F.transform(places(F.col("words"), rule["pattern"]), span)
+        return F.transform(places(F.col("_words"), rule["pattern"]), span)
 
     known = F.array(*(
         F.struct(F.lit(label).alias("label"), F.lit(f" {phrase}(?= )").alias("pattern"), F.lit(9).alias("priority"), F.lit(0.5).alias("sure"))
         for phrase, label in PHRASES.items()
     ))
-    used = F.filter(rules(), lambda r: F.contains("words", F.concat(F.lit(" "), r["keyword"])))
+    used = F.filter(rules(), lambda r: F.contains("_words", F.concat(F.lit(" "), r["keyword"])))
     empty = F.array().cast("array<struct<label:string,first:int,last:int,priority:int,sure:double>>")
     found = counted.withColumns({
         "phrases": F.coalesce(F.flatten(F.transform(known, spans)), empty),
-        "all": F.coalesce(F.flatten(F.transform(used, spans)), empty),
+        "_all": F.coalesce(F.flatten(F.transform(used, spans)), empty),
     })
 
     def covered(inner: Column) -> Column:
@@ -154,6 +155,6 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             longer = outer["last"] - outer["first"] > inner["last"] - inner["first"]
             return (outer["first"] <= inner["first"]) & (outer["last"] >= inner["last"]) & (longer | (outer["priority"] > inner["priority"]))
 
-        return F.exists("all", covers)
+        return F.exists("_all", covers)
 
-    return found.withColumn("detections", F.filter("all", lambda d: ~covered(d))).drop("words", "all")
+    return found.withColumn("detections", F.filter("_all", lambda d: ~covered(d))).drop("_words", "_all")

@@ -164,12 +164,13 @@ def rate_documents(documents: DataFrame, model: LineModel, content_share: float
     """``documents`` with word statistics, the share of words in content lines, and whether to keep each.
 
     Too few words, or more than half of them in repeated runs, fail a document
-    outright.  Null, empty and blank texts have no words and fail.
+    outright.  Null, empty and blank texts have no words and fail.  Repeated rows
+    are rated one by one.  A column named like an added one is replaced.
     """
     added = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
              "base_failed": "boolean", "content_share": "double", "kept": "boolean"}
     types = [{"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}[t] for t in added.values()]
-    own = [c for c in documents.columns if c not in added]
+    own = [c for c in documents.columns if c.lower() not in added]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

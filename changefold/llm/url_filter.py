@@ -56,11 +56,11 @@ def grams(text: Column) -> Column:
 def fit_log_ratio(labelled: DataFrame, strength: float = 4.0) -> DataFrame:
     """One row, ``model``: by code, the log of accepted over rejected probability.
 
-    ``labelled`` has ``grams`` and the boolean ``accepted``.  Each order's
+    ``labelled`` has ``_grams`` and the boolean ``accepted``.  Each order's
     probability is its count plus ``strength`` times that of the next shorter
     context, so unseen contexts fall back.
     """
-    counts = labelled.select("accepted", F.explode("grams").alias("gram")).groupBy("gram").agg(
+    counts = labelled.select("accepted", F.explode("_grams").alias("gram")).groupBy("gram").agg(
         F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")
     )
     table = labelled.sparkSession.range(GRAMS).withColumnRenamed("id", "gram").join(counts, "gram", "left").fillna(0)
@@ -86,18 +86,19 @@ def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ``rules`` maps ``host/path`` to ``allow`` or ``block``.  All URLs that a
     rule decides train the model.  Its threshold lies between the mean scores
     of both kinds, nearer to the kind that spreads less.  If one kind is
-    missing, the model blocks nothing.  Null and odd URLs have empty parts.
+    missing, the model blocks nothing.  Null and odd URLs have empty parts.  Columns
+    of ``pages`` with the names of added ones are replaced, all others stay.
     """
     verdict_of = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.create_map().cast("map<string,string>")
     parts = pages.withColumns(url_parts(F.col("url"))).withColumn("rule", matching_rule(rules)).withColumn(
-        "ruled", verdict_of[F.col("rule")]
-    ).withColumn("grams", grams(F.concat("host", "path")))
-    labelled = parts.filter("ruled is not null").select("grams", (F.col("ruled") == "allow").alias("accepted"))
+        "_ruled", verdict_of[F.col("rule")]
+    ).withColumn("_grams", grams(F.concat("host", "path")))
+    labelled = parts.filter("_ruled is not null").select("_grams", (F.col("_ruled") == "allow").alias("accepted"))
     model = checkpointed(fit_log_ratio(labelled)).select("model").scalar()
 
     def scored(df: DataFrame) -> DataFrame:
-        total = F.aggregate("grams", F.lit(0.0), lambda s, g: s + F.get(F.col("model"), g))
-        return df.withColumn("model", model).withColumn("score", F.round(total / F.size("grams"), 9)).drop("model", "grams")
+        total = F.aggregate("_grams", F.lit(0.0), lambda s, g: s + F.get(F.col("_model"), g))
+        return df.withColumn("_model", model).withColumn("score", F.round(total / F.size("_grams"), 9)).drop("_model", "_grams")
 
     kinds = scored(labelled).agg(
         *(f(F.when(F.col("accepted") == yes, F.col("score"))).alias(f"{n}_{yes}") for yes in (True, False) for n, f in (("mean", F.avg), ("spread", F.stddev_pop)))
@@ -107,5 +108,5 @@ def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
          / (F.col("spread_True") + F.col("spread_False") + 2e-6)).alias("threshold")
     )).scalar()
     return scored(parts).withColumn(
-        "verdict", F.coalesce("ruled", F.when(F.col("score") < threshold, "block").otherwise("allow"))
-    ).drop("ruled")
+        "verdict", F.coalesce("_ruled", F.when(F.col("score") < threshold, "block").otherwise("allow"))
+    ).drop("_ruled")

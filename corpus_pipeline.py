@@ -1,7 +1,9 @@
 """From raw documents to piece ids: rate, drop near copies, mix the sources, encode.
 
 Each stage takes (spark, docs, data_dir) and works on all that the one before
-kept; its result is written as Parquet and read again for the next.
+kept; its result is written as Parquet and read again for the next.  All but the
+last return the columns of ``docs``, with their values, whatever their names.
+Null, empty and blank texts fail the quality rules; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,7 +20,10 @@ from changefold.session import job_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return rate_documents(docs, train_line_model(docs, table(spark, data_dir, "labels"))).filter("kept").select(*docs.columns)
+    model = train_line_model(docs, table(spark, data_dir, "labels"))
+    # Other columns go by number meanwhile, as they may be named like those that the rating adds.
+    names = ["text" if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)]
+    return rate_documents(docs.toDF(*names), model).filter("kept").select(*names).toDF(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

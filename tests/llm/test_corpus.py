@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from changefold.llm import html_text, license_scan, mixing, near_dedup, quality_rules, sharding, url_filter, vector_search
 from changefold.llm.sentencepiece import Codec, encode_documents
 from changefold.llm.token_files import describe_token_files, pack, unpack, write_token_files
@@ -255,3 +256,34 @@ def test_one_document_of_each_group_stays(documents, nothing):
     assert len(ids) == len(set(ids)) and 10 in ids and 20 not in ids and None in ids
     assert near_dedup.drop_near_duplicates(nothing).count() == 0
 
+
+#: Columns that a table may have besides its own, named like those that operators add or use.
+CLASHING = ["Kept", "n_words", "size", "draw", "copies", "copy", "range", "words", "all", "phrases", "model", "grams", "rule", "component", "node", "quality"]
+
+
+def with_clashing(df):
+    return df.withColumns({c: F.lit(f"own {c}") for c in CLASHING})
+
+
+def test_stages_keep_columns_with_clashing_names(spark, documents, nothing, tmp_path):
+    spark.createDataFrame([(i, 1) for i in range(20)] + [(None, None), (3, None)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for given in (documents, nothing):
+        docs = with_clashing(given)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, docs, str(tmp_path))
+            assert left.schema.names == docs.columns
+            path = str(tmp_path / f"stage-{len(os.listdir(tmp_path))}")
+            left.write.parquet(path)
+            docs = spark.read.parquet(path)
+            assert docs.filter(" or ".join(f"`{c}` is distinct from 'own {c}'" for c in CLASHING)).count() == 0
+        ids = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+        assert ids.count() == docs.count() and (given is nothing or docs.count() > 0)
+
+
+def test_operators_keep_other_columns(spark, documents):
+    scanned = license_scan.scan_licenses(with_clashing(documents))
+    assert scanned.filter("words = 'own words' and all = 'own all' and n_words >= 0 and size(phrases) >= 0").count() == documents.count()
+    pages = with_clashing(spark.createDataFrame([("http://a.example.com/en/",), ("http://a.net/fr/",), (None,)], "url string"))
+    judged = url_filter.filter_urls(pages, {"com/": "allow", "net/fr/": "block"})
+    assert [r.rule for r in judged.filter("model = 'own model' and grams = 'own grams'").orderBy("url").collect()] == [None, "com/", "net/fr/"]
+    assert quality_rules.rate_documents(with_clashing(documents), quality_rules.KEEP_ALL).filter("n_words >= 50 and kept").count() > 0
