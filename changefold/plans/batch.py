@@ -104,6 +104,31 @@ def stage_incoming(
     return spark.read.schema(spec.table_schema).parquet(f"{staging}/incoming")
 
 
+def record_figures(
+    spark: SparkSession, staging: str, figures: str, batch_id: int, time: str = "broker_time", spec: EntitySpec = PROFILE
+) -> None:
+    """Write one row on a batch that was just published.
+
+    Its records (rejected ones included), the rows merged, the partitions that
+    held or hold these rows, the oldest record's ``time`` and the seconds from
+    there to now.  All but the last come from the batch's staging, so a batch
+    published again gets the same figures.
+    """
+    keys = spark.read.parquet(f"{staging}/incoming").select(spec.key)
+    after = spark.read.parquet(f"{staging}/rows").join(keys, spec.key, "left_semi").select(*spec.partition_by)
+    rewritten = spark.read.parquet(f"{staging}/held").unionByName(after).distinct()
+    seen = spark.read.parquet(f"{staging}/changes").agg(F.count(F.lit(1)).alias("records"), F.min(time).alias("oldest_record"))
+    seen.select(
+        "records",
+        keys.agg(F.count(F.lit(1))).scalar().alias("rows_merged"),
+        rewritten.agg(F.count(F.lit(1))).scalar().alias("partitions_rewritten"),
+        "oldest_record",
+        F.current_timestamp().alias("published_at"),
+    ).withColumn(
+        "lag_seconds", F.col("published_at").cast("double") - F.col("oldest_record").cast("double")
+    ).write.mode("overwrite").parquet(f"{figures.rstrip('/')}/batch_id={batch_id}")
+
+
 def process_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -116,17 +141,21 @@ def process_batch(
     now: _dt.datetime | str | None = None,
     prune: bool = True,
     validate: Callable[..., DataFrame] = validate_messages,
+    figures: str | None = None,
     spec: EntitySpec = PROFILE,
 ) -> BatchOutcome:
     """Fold one batch of raw messages into the table at ``table``.
 
     ``staging`` is this batch's own folder.  With ``prune`` the merge reads
     and rewrites only the partitions the batch touches; otherwise every
-    stored partition is rewritten.  ``validate`` judges the records.  Re-running a batch whose staging is
-    complete only republishes it.
+    stored partition is rewritten.  ``validate`` judges the records.  With
+    ``figures``, a folder, a row on the batch is written there once readers see
+    it.  Re-running a batch whose staging is complete only republishes it.
     """
     if is_complete(spark, f"{staging}/rows"):
         publish(spark, table, staging, spec)
+        if figures:
+            record_figures(spark, staging, figures, batch_id, spec=spec)
         return BatchOutcome(batch_id, republished=True)
     incoming = stage_incoming(spark, messages, staging, keep, payload, quarantine, batch_id, now, spec, validate)
     n = incoming.count()
@@ -140,7 +169,12 @@ def process_batch(
             key=lambda t: tuple("" if v is None else v for v in t),
         )
     merged = upsert(stored, incoming, spec)
+    if figures:
+        held = stored.join(incoming.select(spec.key), spec.key, "left_semi").select(*spec.partition_by).distinct()
+        held.write.mode("overwrite").parquet(f"{staging}/held")
     stage_touched(spark, touched, staging, spec)
     stage_rows(merged, staging, spec)
     publish(spark, table, staging, spec)
+    if figures:
+        record_figures(spark, staging, figures, batch_id, spec=spec)
     return BatchOutcome(batch_id, republished=False, incoming_rows=n, touched=touched)

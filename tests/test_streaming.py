@@ -119,3 +119,16 @@ def test_intake_windows_emit_final_counts(spark, tmp_path):
     got = spark.read.schema(WINDOW_SCHEMA).parquet(sink).filter(F.col("topic_partition") != 5)
     static = intake_windows(spark.read.schema(FEED_SCHEMA).parquet(landing)).filter(F.col("topic_partition") != 5)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in static.collect())
+
+
+def test_every_batch_leaves_its_figures(spark, tmp_path):
+    landing, table, work, figures = (str(tmp_path / x) for x in ("in", "table", "work", "figures"))
+    land(spark, landing, [*BATCHES, [None]])
+    create_table(spark, table)
+    run(spark, landing, table, work, figures=figures)
+    got = spark.read.parquet(figures).orderBy("batch_id").collect()
+    # Customer 1 moves to 2019, a late message leaves it there while 3 is new, and 2 moves to 2018.
+    assert [(r.records, r.rows_merged, r.partitions_rewritten) for r in got] == [(2, 2, 1), (2, 1, 2), (2, 2, 2), (1, 1, 2), (1, 0, 0)]
+    assert [r.oldest_record for r in got] == sorted(r.oldest_record for r in got)
+    assert [r.published_at for r in got] == sorted(r.published_at for r in got)
+    assert all(r.lag_seconds == pytest.approx((r.published_at - r.oldest_record).total_seconds()) for r in got)
