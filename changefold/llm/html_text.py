@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title|iframe|object)\b(?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?>[^>\"']+|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|svg|textarea|select|title|iframe|object)(?=[\s/>])(?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>|([^<]+|<)", re.I | re.S
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -30,11 +31,23 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset("article main".split())
 ASIDE = frozenset("nav header footer aside form dialog menu button head".split())
-#: Words in the class, id or role of an element that holds no main text.
+#: What can stand in a head; anything else ends it, as its end tag is optional.
+IN_HEAD = frozenset("html head base basefont bgsound link meta".split())
+#: Parts of a page whose articles are comments or teasers, not the page's own.
+APART = frozenset("nav footer aside dialog menu".split())
+REPLIES = r"comments?|disqus|related|replies|reply"
+KINDS = (
+    rf"(?:ads?|advert[a-z]*|banner|breadcrumbs?|complementary|contentinfo|cookies?|footer|header|login|masthead|menu|modal|nav[a-z]*|newsletter|notices?|pager"
+    rf"|pagination|popup|promo[a-z]*|search|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widgets?|{REPLIES})"
+)
+#: Whole names (class, id or role) of elements that hold no main text.  Names like no-sidebar
+#: or sidebar-first only tell how a page is laid out, and entry-header holds a title.
 NOTED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|login|masthead|menu|modal"
-    r"|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
+    rf"(?:(?:site|global|main|top|bottom|primary|secondary|mobile|google|user)[_-]|(?:page|post|entry|article|blog)[_-](?!header)|{KINDS}[_-])*{KINDS}"
+    r"(?:[_-]+(?:area|articles|bar|block|body|bottom|box|buttons?|consent|container|content|copyright|dialog|form|icons?|inner|items?|label|links?|list|main|overlay"
+    r"|posts?|respond|section|signup|slot|stories|text|thread|title|top|trail|unit|wrap|wrapper|\d+(?:x\d+)?))*", re.I
 )
+REPLYING = re.compile(rf"(?:[a-z]+[_-])?(?:{REPLIES})(?:[_-].*)?", re.I | re.S)
 FOLLOWS, SIBLINGS = 0.7, 0.4
 
 
@@ -58,17 +71,73 @@ class Block:
         ]
 
 
+@dataclass
+class Element:
+    """An element of a page: the number of the one around it, and what its tag and names say of its text."""
+
+    around: int
+    tag: str
+    main: bool = False
+    aside: bool = False
+    apart: bool = False
+    size: int = 0
+
+
+def names_of(attributes: str | None) -> list[str]:
+    return [name for found in NAMES.findall(attributes) for name in "".join(found).split()] if attributes else []
+
+
+def mark_asides(elements: list[Element], blocks: list[Block]) -> None:
+    """Set which blocks lie beside the main text: those in an element made for something else.
+
+    An element that holds the main element or the page's article is none of these, nor is a form around most of the text.
+    """
+
+    def clear(number: int) -> None:
+        while number:
+            elements[number].aside = False
+            number = elements[number].around
+
+    def inherit() -> None:
+        beside = [False] * len(elements)
+        for i, e in enumerate(elements):
+            beside[i] = e.aside or beside[e.around]
+        for b in blocks:
+            b.aside = beside[b.parent]
+
+    for b in blocks:
+        elements[b.parent].size += len(b.text)
+    for e in reversed(elements[1:]):
+        elements[e.around].size += e.size
+    article = 0
+    for i, e in enumerate(elements):
+        if e.tag == "main":
+            clear(i)
+        elif e.tag == "form" and 2 * e.size > elements[0].size:
+            e.aside = False
+        elif e.tag == "article" and not e.apart and (not article or e.size > elements[article].size):
+            article = i
+    inherit()
+    if article and elements[article].size > sum(len(b.text) for b in blocks if b.main and not b.aside):
+        clear(article)
+        inherit()
+
+
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, with character references decoded and white space reduced."""
     blocks: list[Block] = []
-    # Each open element: name, number, whether it lies in main text and in something beside it.
-    path, number, links, current = [("", 0, False, False)], 0, 0, None
+    elements = [Element(0, "")]
+    # The name and number of each open element.
+    path, links, current = [("", 0)], 0, None
     for found in TOKEN.finditer(page):
         closing, tag, attributes, text = found[2], found[3], found[4], found[5]
+        if path[-1][0] == "head" and (not text.isspace() if text else tag and not closing and tag.lower() not in IN_HEAD):
+            path.pop()
+            current = None
         if text is not None:
             if current is None:
-                name, at, main, aside = path[-1]
-                current = Block(at, name, main, aside)
+                name, at = path[-1]
+                current = Block(at, name, elements[at].main, False)
                 blocks.append(current)
             current.parts.append(text)
             if links:
@@ -79,7 +148,9 @@ def page_blocks(page: str) -> list[Block]:
         tag = tag.lower()
         if tag == "a":
             links = 0 if closing else 1
-        if tag in INLINE and not (attributes and NOTED.search(" ".join("".join(m) for m in NAMES.findall(attributes)))):
+        names = names_of(attributes)
+        noted = any(map(NOTED.fullmatch, names))
+        if tag in INLINE and not noted:
             if tag == "br" and current:
                 current.parts.append(" ")
             if not (closing and any(p[0] == tag for p in path)):
@@ -93,14 +164,18 @@ def page_blocks(page: str) -> list[Block]:
         elif tag not in VOID:
             if path[-1][0] in ("p", "li", "dt", "dd", "td", "th", "tr", "option") and tag in ("p", path[-1][0]):
                 path.pop()
-            number += 1
-            names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
-            _, _, main, aside = path[-1]
-            own_title = tag == "header" and main
-            path.append((tag, number, main or tag in MAIN, aside or (tag in ASIDE and not own_title) or bool(names and NOTED.search(names))))
+            at = path[-1][1]
+            around = elements[at]
+            own_title = tag == "header" and around.main
+            aside = tag not in ("html", "body") and (noted or tag in ASIDE and not own_title)
+            apart = around.apart or aside and (tag in APART or any(map(REPLYING.fullmatch, names)))
+            path.append((tag, len(elements)))
+            elements.append(Element(at, tag, around.main or tag in MAIN, aside, apart))
     for b in blocks:
         b.text = " ".join(html.unescape("".join(b.parts)).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    mark_asides(elements, blocks)
+    return blocks
 
 
 def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -182,6 +182,28 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_text(none, html_text.fit_weights(none)).count() == 0
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<body class='no-sidebar right-sidebar sidebar-first skin-vector-search-vue sidebar'>", "</body>"),
+    ("<html class=search><body>", ""),
+    ("<form id=aspnetForm><div class=widget>", "</div></form>"),
+    ("<head><meta charset=utf-8><title>T</title><body>", "</body>"),
+    ("<head><title>T</title>\n<div>", "</div>"),
+    ("<main><div class='sidebar'>", "</div></main>"),
+    ("<svg/><svg class='a>b' />", ""),
+    ("<svg-icon></svg-icon>", ""),
+])
+def test_articles_inside_marked_elements_are_main_text(before, after):
+    page = f"{before}<nav>Menu</nav><article><h1>Title</h1><p>The first text.</p><div id=comments><article>I like it.</article></div></article>{after}<footer>End</footer>"
+    assert [(b.text, b.main and not b.aside) for b in html_text.page_blocks(page)] == [
+        ("Menu", False), ("Title", True), ("The first text.", True), ("I like it.", False), ("End", False)
+    ]
+
+
+def test_pages_without_article_elements():
+    page = "<form><div class='no-sidebar'><p>A long text that makes up most of the page.</p></div><div class='site-footer'>End</div></form><div class='related-posts'><article>More</article></div>"
+    assert [b.aside for b in html_text.page_blocks(page)] == [False, True, True]
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(40):
