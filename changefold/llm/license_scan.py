@@ -23,10 +23,12 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 #: Label, keyword and name of licenses as they stand in texts reduced to lower-case words.
+#: A rule is only searched where a word starts with its keyword, so every text it matches must have one.
 LICENSES = [
     ("apache-1.1", "apache", r"apache( software)? licen[cs]e( version)? 1 1"),
     ("apache-2.0", "apache", r"apache( software)?( licen[cs]e)?( version| v)? ?2( 0)?"),
-    ("mit", "mit", r"(mit|expat)( x11)? licen[cs]e"),
+    ("mit", "mit", r"mit( x11)? licen[cs]e"),
+    ("mit", "expat", r"expat licen[cs]e"),
     ("x11", "x11", r"x11 licen[cs]e"),
     ("isc", "isc", r"isc licen[cs]e"),
     ("bsd-2-clause", "bsd", r"(2 clause|two clause|simplified|freebsd) bsd( licen[cs]e)?"),
@@ -38,7 +40,8 @@ LICENSES = [
     ("gpl-3.0", "general", r"(gnu )?general public licen[cs]e( version| v)? 3( 0)?"),
     ("gpl-2.0", "gpl", r"(gnu )?gpl ?(version |v )?v?2( 0)?( only| or later)?"),
     ("gpl-3.0", "gpl", r"(gnu )?gpl ?(version |v )?v?3( 0)?( only| or later)?"),
-    ("lgpl-2.1", "lesser", r"(gnu )?(lesser|library) general public licen[cs]e( version| v)? 2( \d)?"),
+    ("lgpl-2.1", "lesser", r"(gnu )?lesser general public licen[cs]e( version| v)? 2( \d)?"),
+    ("lgpl-2.1", "library", r"(gnu )?library general public licen[cs]e( version| v)? 2( \d)?"),
     ("lgpl-3.0", "lesser", r"(gnu )?lesser general public licen[cs]e( version| v)? 3( 0)?"),
     ("lgpl", "lgpl", r"(gnu )?lgpl( v?\d( \d)?)?"),
     ("agpl-3.0", "affero", r"(gnu )?affero general public licen[cs]e(( version| v)? 3( 0)?)?"),

@@ -165,6 +165,44 @@ def test_license_phrases_and_names(spark):
     assert [(d.label, d.first, d.last) for d in got[7].detections] == [("cc-by-nc", 0, 6)]
 
 
+def texts_of(pattern):
+    """Texts that match a pattern: all its choices, with each repeated part left out, once and twice if it may be."""
+
+    def expand(tokens):
+        found = [""]
+        for kind, value in tokens:
+            match str(kind):
+                case "LITERAL":
+                    more = [chr(value)]
+                case "IN":
+                    more = ["1" if str(value[0][1]).endswith("DIGIT") else "a" if str(value[0][0]) == "CATEGORY" else chr(value[0][1])]
+                case "BRANCH":
+                    more = [t for branch in value[1] for t in expand(branch)]
+                case "SUBPATTERN":
+                    more = expand(value[3])
+                case "MAX_REPEAT":
+                    part = expand(value[2])
+                    more = [t * n for n in sorted({value[0], min(value[1], value[0] + 1)}) for t in (part if n else [""])]
+                case "ASSERT" | "ASSERT_NOT":
+                    more = [""]
+            found = [a + b for a in found for b in more]
+        return found
+
+    return expand(re._parser.parse(pattern))
+
+
+def test_license_keywords_are_in_all_that_their_rules_match(spark):
+    for r in spark.range(1).select(F.inline(license_scan.rules())).collect():
+        for text in texts_of(r.pattern):
+            assert f" {r.keyword}" in text and any(t in text for t in license_scan.TRIGGERS), (r.label, text)
+
+
+def test_other_names_of_licenses(spark):
+    named = {"GNU Library General Public License version 2": "lgpl-2.1", "Expat License": "mit"}
+    got = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in named], "text string")).collect()
+    assert {r.text: ",".join({d.label for d in r.detections}) for r in got} == named
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header><a href=/>Site name</a></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>A &amp; B</h1><p><b>First   text,<br>second&nbsp;line.<p>Next one is a longer sentence.</p><div class="ad">Buy it now.</div>
