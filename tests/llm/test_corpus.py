@@ -193,14 +193,28 @@ def texts_of(pattern):
 
 def test_license_keywords_are_in_all_that_their_rules_match(spark):
     for r in spark.range(1).select(F.inline(license_scan.rules())).collect():
-        for text in texts_of(r.pattern):
-            assert f" {r.keyword}" in text and any(t in text for t in license_scan.TRIGGERS), (r.label, text)
+        for text in texts_of(r.lead + r.pattern):
+            assert f" {r.keyword}" in text and (any(t in text for t in license_scan.TRIGGERS) or re.search(license_scan.SHORT_TRIGGERS, text)), (r.label, text)
 
 
 def test_other_names_of_licenses(spark):
-    named = {"GNU Library General Public License version 2": "lgpl-2.1", "Expat License": "mit"}
+    clauses = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Keep this. "
+    named = {
+        "GNU Library General Public License version 2": "lgpl-2.1", "Expat License": "mit", "Apache License": "apache",
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "SPDX-License-Identifier: EPL-2.0": "epl-2.0", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit", "SPDX-License-Identifier: MIT OR ISC OR Zlib": "isc,mit,zlib",
+        "This file is MPL-2.0.": "mpl-2.0", "(EPL-2.0)": "epl-2.0", "Licensed under MIT": "mit", "It is MIT-licensed.": "mit", "license: ISC": "isc",
+        '"license": "MIT"': "mit", "Licensed under the GPL.": "gpl", "Licensed under Apache 2.0 or MIT": "apache-2.0,mit", "BSD 3-Clause License": "bsd-3-clause",
+        "the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl-2.0",
+        "Permission is hereby granted, free of charge": "mit", "Redistribution and use in source and binary forms": "bsd",
+        clauses + "THIS SOFTWARE IS PROVIDED": "bsd-2-clause", clauses + "3. Neither the name of": "bsd-3-clause", clauses + "3. All advertising materials": "bsd-4-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided": "isc",
+        "Altered source versions must be plainly marked as such": "zlib", "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Simple examples at MIT, with ruby and php": "",
+    }
     got = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in named], "text string")).collect()
-    assert {r.text: ",".join({d.label for d in r.detections}) for r in got} == named
+    assert {r.text: ",".join(sorted({d.label for d in r.detections})) for r in got} == named
 
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
