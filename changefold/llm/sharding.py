@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changefold.session import checkpointed
+from changefold.sources.tables import is_complete, path_exists
 
 SLOTS = 4096
 
@@ -44,16 +45,19 @@ def deal_slots(sizes: dict[int, int], shards: int, slots: int = SLOTS) -> list[i
 
 
 def rebalance(shard_of: list[int], sizes: dict[int, int], shards: int) -> list[int]:
-    """The next version of a map for other sizes or more shards.
+    """The next version of a map for other sizes or another number of shards.
 
-    Slots move one at a time from the fullest to the emptiest shard, as long
-    as that brings the two closer; all others stay where they are.
+    Slots of shards that are gone go to the emptiest ones.  Then slots move one
+    at a time from the fullest to the emptiest shard, as long as that brings
+    the two closer; all others stay where they are.
     """
     shard_of, loads = list(shard_of), [0] * shards
     own: list[list[int]] = [[] for _ in range(shards)]
-    for slot, shard in enumerate(shard_of):
-        loads[shard] += sizes.get(slot, 0)
-        own[shard].append(slot)
+    for slot in sorted(range(len(shard_of)), key=lambda s: (shard_of[s] >= shards, -sizes.get(s, 0), s)):
+        if shard_of[slot] >= shards:
+            shard_of[slot] = min(range(shards), key=lambda s: (loads[s], len(own[s])))
+        loads[shard_of[slot]] += sizes.get(slot, 0)
+        own[shard_of[slot]].append(slot)
     while True:
         full, empty = max(range(shards), key=loads.__getitem__), min(range(shards), key=loads.__getitem__)
         gap = loads[full] - loads[empty]
@@ -78,17 +82,33 @@ def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{path}/version={version}")
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The last version of the slot map in ``path``; 0 if there is none."""
+    version = 0
+    while path_exists(spark, f"{path}/version={version + 1}"):
+        version += 1
+    return version
+
+
 def shard_documents(documents: DataFrame, path: str, shards: int = 8) -> DataFrame:
     """Every document with its shard and its place in the shard (``slot``, from 0 without gaps).
 
-    Shards come out near equal in bytes.  The slot map is kept in ``path`` as
-    version 1.  A null text has no bytes; repeated rows share a slot and have
+    Shards come out near equal in bytes.  The slot map is kept in ``path``: a
+    first call deals all slots, and each later one moves as few as it needs to
+    and saves the map as the next version.  A null text has no bytes; repeated rows share a slot and have
     places of their own; an empty table gives no rows.
     """
     spark = documents.sparkSession
     records = checkpointed(slotted(documents))
-    save_map(spark, path, 1, deal_slots(slot_sizes(records), shards))
-    counts = load_map(spark, path, 1).join(records.groupBy("virtual_slot").count(), "virtual_slot")
+    sizes, version = slot_sizes(records), newest_version(spark, path)
+    # A version whose writing was cut off is passed over.
+    whole = next((v for v in range(version, 0, -1) if is_complete(spark, f"{path}/version={v}")), 0)
+    if whole:
+        shard_of = rebalance([r.shard for r in load_map(spark, path, whole).orderBy("virtual_slot").collect()], sizes, shards)
+    else:
+        shard_of = deal_slots(sizes, shards)
+    save_map(spark, path, version + 1, shard_of)
+    counts = load_map(spark, path, version + 1).join(records.groupBy("virtual_slot").count(), "virtual_slot")
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("start", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")

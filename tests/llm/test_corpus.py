@@ -107,6 +107,19 @@ def test_rebalancing_moves_few_slots():
     assert all(b == 8 for a, b in zip(first, grown) if a != b)
 
 
+def test_later_calls_edit_the_slot_map(spark, tmp_path):
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat('x', cast(id % 50 as int)) as text")
+    shard_of = []
+    for shards in (4, 4, 5, 3):
+        rows = sharding.shard_documents(docs, str(tmp_path / "map"), shards).collect()
+        assert {r.shard for r in rows} == set(range(shards))
+        shard_of.append({r.doc_id: r.shard for r in rows})
+    first, same, grown, fewer = shard_of
+    assert first == same and sum(grown[i] != same[i] for i in same) < 200
+    assert sum(fewer[i] == grown[i] for i in grown if grown[i] < 3) > 300
+    assert sharding.newest_version(spark, str(tmp_path / "map")) == 4
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 3, 4, 70_001):
