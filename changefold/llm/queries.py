@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.llm.clustering import cluster_vectors
 from changefold.llm.html_text import extract_text, fit_weights
 from changefold.llm.license_scan import scan_licenses
+from changefold.llm.manifest import dataset_manifest, proof_root, row_digest
 from changefold.llm.mixing import mixed_sizes
 from changefold.llm.near_dedup import near_duplicates
+from changefold.llm.packing import pack_documents
 from changefold.llm.quality_rules import rate_documents, train_line_model
 from changefold.llm.sentencepiece import encode_documents
 from changefold.llm.sharding import shard_documents
@@ -110,3 +113,38 @@ def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return near_duplicates(table(spark, data_dir, "documents"), words=3, similarity=85)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of a document in the training windows of 2048 ids: its place and a checksum of its ids."""
+    packed = pack_documents(table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), capacity=2048)
+    pieces = packed.select("sequence_id", "ids", F.explode("pieces").alias("piece"))
+    first, size = (4 * F.col("piece.offset") + 1).cast("int"), (4 * F.col("piece.length")).cast("int")
+    return pieces.select(
+        "piece.doc_id", "piece.start", "piece.length", F.crc32(F.substring("ids", first, size)).alias("ids_crc32"),
+        "piece.doc_tokens", "sequence_id", "piece.offset",
+    )
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster after five rounds around 40 centroids, started from a fixed draw of vectors."""
+    draw = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", draw, clusters=40, rounds=5)
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(components, 256)).drop("centroid")
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether a copy that lost line breaks still passes.
+
+    The copy is made up: about half of the documents lose their line breaks in it.
+    """
+    documents = table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    copied = row_digest(*[F.col(c) for c in columns[:-1]], F.replace("text", F.lit("\n"), F.lit("")))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    seen = F.when(changed, copied).otherwise(row_digest(*map(F.col, columns)))
+    found = dataset_manifest(documents, columns, "source", "doc_id", kept={"seen": seen})
+    beside = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    found = found.withColumn("proof_sha256", F.sha2(beside, 256)).withColumn("folded_root", proof_root(F.col("seen"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

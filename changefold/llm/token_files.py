@@ -13,23 +13,20 @@ its part), ``n_ids``, ``doc_ids``, ``lengths``, ``ranked`` (the ids by rank), ``
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from changefold.llm.words import Remembered
+from changefold.llm.word_tokenizer import portions, shared_tokenizer, with_end
 
 BLOCK_IDS = 1_000_000
-DOCUMENTS_AT_ONCE = 1000
 #: Bytes taken by each of the four ids of a control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
 
@@ -60,82 +57,35 @@ def unpack(ranked: bytes, control: bytes, data: bytes, count: int) -> np.ndarray
     return np.frombuffer(ranked, "<u4")[out.view("<u4").reshape(-1)]
 
 
-class WordTokenizer:
-    """Ids of whole texts from a tokenizer whose tokens never reach over white space and ignore case."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known = Remembered(lambda word: self.all_ids([word])[0])
-
-    def all_ids(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids.  Signs after a letter or digit are tokens of their own, so words that
-        differ only in them are tokenised once."""
-        stems = []
-        for word in words:
-            stem = word.rstrip(b".,!?;:")
-            stems.append(stem if stem != word and stem[-1:].isalnum() else word)
-        wanted = {x for w, s in zip(words, stems) for x in (s, w[len(s) :])}
-        found = {x: self.known[x] for x in wanted if x in self.known}
-        new = list(wanted - found.keys())
-        texts = [w.decode() for w in new]
-        found |= zip(new, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
-        return [found[s] + found[w[len(s) :]] for w, s in zip(words, stems)]
-
-    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
-        """Each text's ids as bytes of 32-bit numbers."""
-        # Special tokens are spelt with these signs and keep their case.
-        split = [((t or b"") if b"<|" in (t or b"") else (t or b"").lower()).split() for t in texts]
-        self.known.learn(set().union(*split), self.all_ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-@lru_cache(maxsize=1)
-def shared_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each Python process, so that its words stay known."""
-    return WordTokenizer(path)
-
-
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: int = 1) -> None:
     """Tokenise whole texts and write them to ``path`` in ascending order of ``doc_id``, nulls first.
 
     ``tokenizer`` is the path, on every machine, of a file for ``WordTokenizer``.
     Every document ends with ``end_id``; null and empty texts have no other id.
+    Repeated rows are written as often as they come, rows of one ``doc_id`` in
+    order of their texts.  An empty table gives files without blocks.
     """
+    from pyspark.sql.pandas.types import to_arrow_schema
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize, part, start = shared_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
-        names, texts, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            lengths = np.array([len(t) // 4 for t in texts], "<u4").tobytes()
-            row = {"part": part, "start": start, "n_ids": len(ids), "doc_ids": names, "lengths": lengths}
-            return pa.RecordBatch.from_pylist([row | dict(zip(("ranked", "control", "data"), pack(ids)))], schema=arrow)
-
-        for batch in batches:
-            for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                few = batch.slice(first, DOCUMENTS_AT_ONCE)
-                for name, ids in zip(few.column("doc_id").to_pylist(), tokenize(few.column("text").to_pylist())):
-                    names.append(name)
-                    texts.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= BLOCK_IDS:
-                        yield block()
-                        start, names, texts, size = start + size, [], [], 0
-        if texts:
-            yield block()
-
-    from pyspark.sql.pandas.types import to_arrow_schema
+        for few in chain.from_iterable(map(portions, batches)):
+            ids, stops = with_end(*tokenize(few.column("text")), end_id)
+            lengths = np.diff(stops, prepend=0).astype("<u4")
+            cuts = np.unique(np.searchsorted(stops, np.arange(BLOCK_IDS, len(ids) + BLOCK_IDS, BLOCK_IDS)).clip(max=len(stops) - 1)) + 1
+            for first, last in zip([0, *cuts[:-1].tolist()], cuts.tolist()):
+                some = ids[stops[first] - lengths[first] : stops[last - 1]]
+                names = pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), few.column("doc_id").slice(first, last - first))
+                row = [part, start, len(some), lengths[first:last].tobytes(), *pack(some)]
+                columns = [pa.array([value], kind) for value, kind in zip(row, arrow.types[:-1])]
+                yield pa.RecordBatch.from_arrays([*columns, names.cast(arrow.types[-1])], schema=arrow)
+                start += len(some)
 
     schema = StructType.fromDDL("part int, start long, n_ids long, lengths binary, ranked binary, control binary, data binary")
-    schema = StructType([*schema[:3], StructField("doc_ids", ArrayType(documents.schema["doc_id"].dataType)), *schema[3:]])
+    schema = schema.add("doc_ids", ArrayType(documents.schema["doc_id"].dataType))
     arrow = to_arrow_schema(schema)
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(blocks, schema).write.parquet(path)
+    texts = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts.mapInArrow(blocks, schema).write.parquet(path)
 
 
 def describe_token_files(spark: SparkSession, path: str) -> DataFrame:
