@@ -89,7 +89,7 @@ def placed(rows: DataFrame, *order: str) -> DataFrame:
     runs = ranged.groupBy("group", "part").agg(F.min("at").alias("first"), F.count("*").alias("size"))
     runs = checkpointed(runs.selectExpr(
         "group", "part", "first - sum(size) over (partition by group order by part) + size as shift", "sum(size) over (partition by group) as count"
-    ))
+    ))
     if runs.count() <= SENT_TO_ALL:
         runs = F.broadcast(runs)
     return ranged.join(runs, ["group", "part"]).withColumn("position", F.col("at") - F.col("shift")).drop("at", "part", "shift")

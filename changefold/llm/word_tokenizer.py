@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 #: What a tokenizer file must say for its ids to be those of single words.
 LOWER_CASE = {"type": "Sequence", "normalizers": [
-    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
 PARTS = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 WORD_END = "</w>"
 #: Signs that form a part of their own when they close a word.

@@ -27,6 +27,7 @@ from changefold.functions.lineage import (
 )
 from changefold.functions.strings import is_blank
 from changefold.profile import PROFILE
+from changefold.sources.tables import layout_columns
 from changefold.spec import EntitySpec
 
 IN = "_in_"
@@ -164,6 +165,32 @@ def upsert(stored: DataFrame, incoming: DataFrame, spec: EntitySpec = PROFILE) -
     return join_for_merge(stored, incoming, spec).select(*sides(spec)).select(*merged_columns(spec))
 
 
+# Columns that ``upsert_with_changes`` adds: what happened to the row, and the stored row it replaced.
+CHANGE, BEFORE = "_change", "_before"
+
+
+def upsert_with_changes(stored: DataFrame, incoming: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """``upsert`` with each row's ``insert`` or ``update`` (null for rows without incoming ones)
+    and, for updates, the stored row, taken from the same join."""
+    matched = ~F.col("_unmatched")
+    was = [F.when(F.col(WIN), F.col(OTHER + c)).otherwise(F.col(PREF + c)).alias(c) for c in spec.columns if c != spec.key]
+    change = F.when(matched, F.lit("update")).when(F.col(WIN), F.lit("insert"))
+    both = join_for_merge(stored, incoming, spec).select(*sides(spec))
+    return both.select(*merged_columns(spec), change.alias(CHANGE), F.when(matched, F.struct(*was)).alias(BEFORE))
+
+
+def merge_changes(merged: DataFrame, ignore: tuple[str, ...] = ("processing_time",), spec: EntitySpec = PROFILE) -> DataFrame:
+    """The change feed of a merge, from the rows of ``upsert_with_changes`` alone."""
+    rest = [c for c in spec.columns if c != spec.key]
+    differs = rows_differ({c: (F.col(f"{BEFORE}.{c}"), F.col(c)) for c in rest if c not in ignore}, spec)
+    images = F.when(F.col(CHANGE) == "insert", F.array(F.lit("insert"))).when(
+        differs, F.array(F.lit("update_preimage"), F.lit("update_postimage"))
+    )
+    e = merged.filter(F.col(CHANGE).isNotNull()).select("*", F.explode(images).alias("_change_type"))
+    old = F.col("_change_type") == "update_preimage"
+    return e.select(spec.key, "_change_type", *[F.when(old, F.col(f"{BEFORE}.{c}")).otherwise(F.col(c)).alias(c) for c in rest])
+
+
 def upsert_outcomes(stored: DataFrame, incoming: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     """What the merge does to every key: newer, late, inserted or untouched."""
     s = stored.select(spec.key, F.col(spec.version).alias("stored_version"))
@@ -184,12 +211,12 @@ def touched_partitions(
     """Partitions a merge may rewrite, each pair once: those of incoming rows and
     those already holding incoming keys, and the null partition unless
     ``always_null`` is off."""
-    parts = list(spec.partition_by)
-    holding = stored.select(spec.key, *parts).join(incoming.select(spec.key), spec.key, "left_semi").select(*parts)
+    wanted = incoming.select(*layout_columns(incoming, spec))
+    holding = stored.join(incoming.select(spec.key), spec.key, "left_semi").select(*layout_columns(stored, spec))
     if not always_null:
-        return incoming.select(*parts).unionByName(holding).distinct()
-    null_pair = incoming.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(p) for p in parts])
-    return incoming.select(*parts).unionByName(holding).unionByName(null_pair).distinct()
+        return wanted.unionByName(holding).distinct()
+    null_pair = incoming.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in wanted.schema])
+    return wanted.unionByName(holding).unionByName(null_pair).distinct()
 
 
 def partition_moves(stored: DataFrame, merged: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
@@ -213,6 +240,15 @@ def _comparable(c: Column, kind: str) -> Column:
     return c
 
 
+def rows_differ(pairs: dict[str, tuple[Column, Column]], spec: EntitySpec = PROFILE) -> Column:
+    """True when two forms of a row differ in any of these columns."""
+    differs = F.lit(False)
+    for c, (old, new) in pairs.items():
+        kind = "keyed_map" if c in spec.child_names else "lineage" if c == spec.lineage else "scalar"
+        differs = differs | ~_comparable(old, kind).eqNullSafe(_comparable(new, kind))
+    return differs
+
+
 def change_feed(
     before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = ("processing_time",), spec: EntitySpec = PROFILE
 ) -> DataFrame:
@@ -221,12 +257,8 @@ def change_feed(
     b = _prefixed(before, "_b_", "_has_b", spec)
     a = _prefixed(after, "_a_", "_has_a", spec)
     j = b.join(a, spec.key, "full")
-    differs = F.lit(False)
-    for c in spec.columns:
-        if c == spec.key or c in ignore:
-            continue
-        kind = "keyed_map" if c in spec.child_names else "lineage" if c == spec.lineage else "scalar"
-        differs = differs | ~_comparable(F.col("_b_" + c), kind).eqNullSafe(_comparable(F.col("_a_" + c), kind))
+    compared = [c for c in spec.columns if c != spec.key and c not in ignore]
+    differs = rows_differ({c: (F.col("_b_" + c), F.col("_a_" + c)) for c in compared}, spec)
     types = (
         F.when(F.col("_has_b").isNull(), F.array(F.lit("insert")))
         .when(F.col("_has_a").isNull(), F.array(F.lit("delete")))

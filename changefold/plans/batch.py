@@ -24,13 +24,19 @@ from changefold.operators.collapse import collapse_batch
 from changefold.operators.derive import derive_changes
 from changefold.operators.envelope import REASON_COL, TEXT_COL, validate_messages
 from changefold.operators.merge import (
+    BEFORE,
+    CHANGE,
     evolve_schema,
+    merge_changes,
     touched_partitions,
     upsert,
+    upsert_with_changes,
 )
 from changefold.profile import PROFILE
+from changefold.sources.locations import located_partitions, update_locations, write_locations
 from changefold.sources.tables import (
     is_complete,
+    layout_columns,
     partition_filter,
     partitions_of,
     publish,
@@ -53,8 +59,13 @@ class BatchOutcome:
 
 
 def seed_table(spark: SparkSession, stored: DataFrame, table: str, spec: EntitySpec = PROFILE) -> None:
-    """Create or replace the table from existing rows, widened to the full schema."""
+    """Create or replace the table from existing rows, widened to the full schema.
+
+    A table split by ``key_parts`` gets an index of its keys' partitions beside it.
+    """
     write_table(evolve_schema(stored, spec), table, spec)
+    if spec.key_parts:
+        write_locations(spark, table, spec)
 
 
 def quarantine_rejects(changes: DataFrame, keep: tuple[str, ...], quarantine: str, batch_id: int) -> None:
@@ -115,7 +126,8 @@ def record_figures(
     published again gets the same figures.
     """
     keys = spark.read.parquet(f"{staging}/incoming").select(spec.key)
-    after = spark.read.parquet(f"{staging}/rows").join(keys, spec.key, "left_semi").select(*spec.partition_by)
+    after = spark.read.parquet(f"{staging}/rows").join(keys, spec.key, "left_semi")
+    after = after.select(*layout_columns(after, spec))
     rewritten = spark.read.parquet(f"{staging}/held").unionByName(after).distinct()
     seen = spark.read.parquet(f"{staging}/changes").agg(F.count(F.lit(1)).alias("records"), F.min(time).alias("oldest_record"))
     seen.select(
@@ -142,6 +154,7 @@ def process_batch(
     prune: bool = True,
     validate: Callable[..., DataFrame] = validate_messages,
     figures: str | None = None,
+    changes: str | None = None,
     spec: EntitySpec = PROFILE,
 ) -> BatchOutcome:
     """Fold one batch of raw messages into the table at ``table``.
@@ -150,31 +163,43 @@ def process_batch(
     and rewrites only the partitions the batch touches; otherwise every
     stored partition is rewritten.  ``validate`` judges the records.  With
     ``figures``, a folder, a row on the batch is written there once readers see
-    it.  Re-running a batch whose staging is complete only republishes it.
+    it; with ``changes``, a folder, the rows it changed, before and after.
+    Re-running a batch whose staging is complete only republishes it.
+
+    In a table split by ``key_parts`` the batch reads and rewrites only the parts
+    that hold its keys, and finds them in the index beside the table.
     """
-    if is_complete(spark, f"{staging}/rows"):
+
+    def finish() -> None:
         publish(spark, table, staging, spec)
+        if spec.key_parts:
+            update_locations(spark, table, staging, spec)
+        if changes:
+            merged = spark.read.parquet(f"{staging}/rows")
+            merge_changes(merged, spec=spec).write.mode("overwrite").parquet(f"{changes.rstrip('/')}/batch_id={batch_id}")
         if figures:
             record_figures(spark, staging, figures, batch_id, spec=spec)
+
+    if is_complete(spark, f"{staging}/rows"):
+        finish()
         return BatchOutcome(batch_id, republished=True)
     incoming = stage_incoming(spark, messages, staging, keep, payload, quarantine, batch_id, now, spec, validate)
     n = incoming.count()
     stored = read_table(spark, table, spec)
     if prune:
-        touched = partitions_of(touched_partitions(stored, incoming, spec, always_null=False), spec)
+        known = located_partitions(spark, table, incoming, spec) if spec.key_parts else touched_partitions(stored, incoming, spec, always_null=False)
+        touched = partitions_of(known, spec)
         stored = stored.filter(partition_filter(touched, spec))
     else:
         touched = sorted(
-            set(partitions_of(stored, spec)) | set(partitions_of(incoming, spec)) | {(None,) * len(spec.partition_by)},
-            key=lambda t: tuple("" if v is None else v for v in t),
+            set(partitions_of(stored, spec)) | set(partitions_of(incoming, spec)) | ({(None,) * len(spec.partition_by)} if not spec.key_parts else set()),
+            key=lambda t: tuple("" if v is None else str(v) for v in t),
         )
-    merged = upsert(stored, incoming, spec)
+    merged = (upsert_with_changes if changes else upsert)(stored, incoming, spec)
     if figures:
-        held = stored.join(incoming.select(spec.key), spec.key, "left_semi").select(*spec.partition_by).distinct()
+        held = stored.join(incoming.select(spec.key), spec.key, "left_semi").select(*layout_columns(stored, spec)).distinct()
         held.write.mode("overwrite").parquet(f"{staging}/held")
     stage_touched(spark, touched, staging, spec)
-    stage_rows(merged, staging, spec)
-    publish(spark, table, staging, spec)
-    if figures:
-        record_figures(spark, staging, figures, batch_id, spec=spec)
+    stage_rows(merged, staging, spec, also=(CHANGE, BEFORE) if changes else ())
+    finish()
     return BatchOutcome(batch_id, republished=False, incoming_rows=n, touched=touched)

@@ -17,6 +17,7 @@ from changefold.operators.derive import derive_changes
 from changefold.operators.envelope import valid_records, validate_messages
 from changefold.operators.merge import evolve_schema, upsert
 from changefold.profile import PROFILE
+from changefold.session import checkpointed
 from changefold.sources.topic import FEED_KEYS, read_feed, spread
 
 FEED = "profile_feed"
@@ -74,5 +75,8 @@ def feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after merging the whole topic as one batch, computed
-    without publishing (the rows ``upsert_batch`` writes)."""
-    return upsert(evolve_schema(store(spark, data_dir)), feed_batch(spark, data_dir), PROFILE)
+    without publishing (the rows ``upsert_batch`` writes).
+
+    The merge uses the batch more than once, so it is kept: the topic is read and
+    parsed a single time."""
+    return upsert(evolve_schema(store(spark, data_dir)), checkpointed(feed_batch(spark, data_dir)), PROFILE)

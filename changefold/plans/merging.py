@@ -7,6 +7,8 @@ the reports compute the same merge without publishing.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,17 +33,25 @@ from changefold.plans.batch import process_batch, seed_table
 from changefold.session import job_dir
 from changefold.profile import PROFILE, stored_spec
 from changefold.sources.tables import read_table, write_table
+from changefold.spec import EntitySpec
 
 # Version of changed_date_time '2026-01-15 00:00:00.000': the as-of cutoff.
 AS_OF_CUTOFF = 1768435200000
 
 
-def publish_feed_batch(spark: SparkSession, data_dir: str, prune: bool, name: str) -> DataFrame:
-    """Seed a table from the stored rows, fold the whole topic into it as one
-    batch (rejects quarantined), and read the published table back."""
+# A table whose months are split by a hash of the customer.
+SPLIT_PROFILE = replace(PROFILE, key_parts=4)
+
+
+def publish_feed_batch(
+    spark: SparkSession, data_dir: str, prune: bool, name: str, changes: bool = False, spec: EntitySpec = PROFILE
+) -> str:
+    """Seed a table from the stored rows and fold the whole topic into it as one
+    batch (rejects quarantined).  Returns the job's folder, with the ``table`` and,
+    if wanted, its ``changes``."""
     folder = job_dir(spark, name)
     table = f"{folder}/table"
-    seed_table(spark, I.store(spark, data_dir), table)
+    seed_table(spark, I.store(spark, data_dir), table, spec)
     process_batch(
         spark,
         I.feed(spark, data_dir),
@@ -50,18 +60,21 @@ def publish_feed_batch(spark: SparkSession, data_dir: str, prune: bool, name: st
         keep=("topic_partition", "record_offset"),
         quarantine=f"{folder}/quarantine",
         prune=prune,
+        changes=f"{folder}/changes" if changes else None,
+        spec=spec,
     )
-    return read_table(spark, table)
+    return folder
 
 
 def upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after merging the whole topic as one batch (all partitions rewritten)."""
-    return publish_feed_batch(spark, data_dir, prune=False, name="upsert-batch")
+    return read_table(spark, f"{publish_feed_batch(spark, data_dir, False, 'upsert-batch')}/table")
 
 
 def upsert_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same merge, reading and rewriting only the partitions the batch touches."""
-    return publish_feed_batch(spark, data_dir, prune=True, name="upsert-pruned")
+    """The same merge, reading and rewriting only the parts of partitions the batch touches."""
+    folder = publish_feed_batch(spark, data_dir, True, "upsert-pruned", spec=SPLIT_PROFILE)
+    return read_table(spark, f"{folder}/table", SPLIT_PROFILE).select(*PROFILE.columns)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +115,9 @@ def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row-level change feed between the stored table and the merged table."""
-    return M.change_feed(M.evolve_schema(I.store(spark, data_dir)), I.merged_profiles(spark, data_dir))
+    """Row-level change feed of a merge of the whole topic, as the merge itself leaves it."""
+    folder = publish_feed_batch(spark, data_dir, True, "change-feed", changes=True)
+    return spark.read.parquet(f"{folder}/changes").drop("batch_id")
 
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +188,7 @@ def profiles_as_of(spark: SparkSession, data_dir: str, cutoff: int = AS_OF_CUTOF
     """Profiles as they stood at a cutoff version: the stored table merged with
     the topic's messages older than the cutoff."""
     changes = I.feed_changes(spark, data_dir, keep=()).filter(F.col("last_updated") < F.lit(cutoff))
-    return M.upsert(M.evolve_schema(I.store(spark, data_dir)), collapse_batch(changes), "shuffle")
+    return M.upsert(M.evolve_schema(I.store(spark, data_dir)), collapse_batch(changes))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:

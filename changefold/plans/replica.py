@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.operators.actions import deleted_persons
-from changefold.operators.merge import change_feed, evolve_schema
 from changefold.plans import inputs as I
 from changefold.plans.batch import process_batch, seed_table
 from changefold.plans.maintenance import purge_from_table
@@ -39,12 +38,14 @@ def sync_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     seed_table(spark, stored, source)
     seed_table(spark, stored, copy)
 
-    process_batch(spark, I.feed(spark, data_dir), source, f"{folder}/merge", keep=FEED_KEYS, quarantine=f"{folder}/quarantine")
-    merged = read_table(spark, source)
-    change_feed(evolve_schema(stored), merged).write.parquet(f"{feeds}/merge")
+    process_batch(
+        spark, I.feed(spark, data_dir), source, f"{folder}/merge", keep=FEED_KEYS,
+        quarantine=f"{folder}/quarantine", changes=f"{feeds}/merge",
+    )
 
     gone = deleted_persons(actions).withColumnRenamed("person", PROFILE.key)
-    change_feed(merged, merged.join(gone, PROFILE.key, "left_anti")).write.parquet(f"{feeds}/purge")
+    removed = read_table(spark, source).join(gone, PROFILE.key, "left_semi")
+    removed.withColumn("_change_type", F.lit("delete")).write.parquet(f"{feeds}/purge")
     purge_from_table(spark, source, actions, f"{folder}/purge")
 
     for step in ("merge", "purge"):

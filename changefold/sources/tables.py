@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changefold.profile import PROFILE
-from changefold.spec import EntitySpec
+from changefold.spec import KEY_PART, EntitySpec
 
 # Folder name Spark gives a partition value that is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -35,24 +35,48 @@ COMPRESSION = "zstd"
 PUBLISHED = "_PUBLISHED"
 
 
-def partition_filter(pairs: list[tuple], spec: EntitySpec = PROFILE):
-    """Predicate on partition columns only, true for the listed value pairs (null-safe).
+def layout_columns(df: DataFrame, spec: EntitySpec = PROFILE) -> list[Column]:
+    """The values that name the folder of each row of ``df``."""
+    columns = [F.col(name) for name in spec.partition_by]
+    if spec.key_parts:
+        part = F.col(KEY_PART) if KEY_PART in df.columns else F.pmod(F.xxhash64(spec.key), F.lit(spec.key_parts)).cast("int")
+        columns.append(part.alias(KEY_PART))
+    return columns
 
-    Spark evaluates it against partition folder values, so only those folders
-    are listed and read.
+
+def laid_out(rows: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """The table's columns of ``rows``, and what its folders are named by."""
+    rows = rows.select(*spec.columns)
+    return rows.select("*", layout_columns(rows, spec)[-1]) if spec.key_parts else rows
+
+
+def partition_filter(pairs: list[tuple], spec: EntitySpec = PROFILE) -> Column:
+    """Predicate on a table's folder columns only, true for the listed values (null-safe).
+
+    Spark evaluates it against folder names, so only those folders are listed and read.
     """
-    cond = F.lit(False)
+    last: dict[tuple, list] = {}
     for pair in pairs:
+        last.setdefault(pair[:-1], []).append(pair[-1])
+    cond = F.lit(False)
+    for first, values in last.items():
         match = F.lit(True)
-        for name, value in zip(spec.partition_by, pair):
+        for name, value in zip(spec.layout, first):
             match = match & F.col(name).eqNullSafe(F.lit(value))
-        cond = cond | match
+        end = F.col(spec.layout[-1])
+        known = [v for v in values if v is not None]
+        ends = end.isin(known) if known else F.lit(False)
+        cond = cond | (match & ((ends | end.isNull()) if None in values else ends))
     return cond
 
 
 def read_table(spark: SparkSession, path: str, spec: EntitySpec = PROFILE) -> DataFrame:
-    """The current-state table, read with its declared schema."""
-    return spark.read.schema(spec.table_schema).parquet(path)
+    """The current-state table, read with its declared schema.
+
+    A table split by ``key_parts`` has the part as its last column.
+    """
+    schema = StructType(list(spec.table_schema))
+    return spark.read.schema(schema.add(KEY_PART, "integer") if spec.key_parts else schema).parquet(path)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -93,21 +117,21 @@ def sort_for_write(df: DataFrame, spec: EntitySpec = PROFILE, num_partitions: in
     tasks, without a sampling pass over the input.  An explicit
     ``num_partitions`` range-partitions instead.
     """
-    cols = [*spec.partition_by, spec.key]
+    cols = [*spec.layout, spec.key]
     if num_partitions:
         laid_out = df.repartitionByRange(num_partitions, *cols)
     else:
-        laid_out = df.hint("rebalance", *spec.partition_by)
+        laid_out = df.hint("rebalance", *spec.layout)
     return laid_out.sortWithinPartitions(*cols)
 
 
 def write_table(df: DataFrame, path: str, spec: EntitySpec = PROFILE, num_partitions: int | None = None) -> None:
     """Create or replace the whole table: overwrite data and layout, partitioned by year and month."""
     (
-        sort_for_write(df.select(*spec.columns), spec, num_partitions)
+        sort_for_write(laid_out(df, spec), spec, num_partitions)
         .write.mode("overwrite")
         .option("compression", COMPRESSION)
-        .partitionBy(*spec.partition_by)
+        .partitionBy(*spec.layout)
         .parquet(path)
     )
 
@@ -115,40 +139,42 @@ def write_table(df: DataFrame, path: str, spec: EntitySpec = PROFILE, num_partit
 def create_table(spark: SparkSession, path: str, spec: EntitySpec = PROFILE) -> None:
     """Create or replace an empty table at ``path``."""
     empty = spark.createDataFrame([], spec.table_schema)
-    empty.write.mode("overwrite").partitionBy(*spec.partition_by).parquet(path)
+    laid_out(empty, spec).write.mode("overwrite").partitionBy(*spec.layout).parquet(path)
 
 
 def partition_folder(pair: tuple, spec: EntitySpec = PROFILE) -> str:
     """Relative folder of one partition (values are digits, so need no escaping)."""
-    return "/".join(
-        f"{name}={NULL_PARTITION if value is None else value}" for name, value in zip(spec.partition_by, pair)
-    )
+    return "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in zip(spec.layout, pair))
 
 
 def partitions_of(df: DataFrame, spec: EntitySpec = PROFILE) -> list[tuple]:
     """Distinct partition value pairs of a DataFrame, collected.
 
-    Bounded by the number of table partitions (years times months), not by
-    the number of rows.
+    Bounded by the number of table partitions (years times months, times
+    ``key_parts``), not by the number of rows.
     """
-    return [tuple(r) for r in df.select(*spec.partition_by).distinct().collect()]
+    return [tuple(r) for r in df.select(*layout_columns(df, spec)).distinct().collect()]
 
 
-def stage_rows(rows: DataFrame, staging: str, spec: EntitySpec = PROFILE) -> None:
+def stage_rows(rows: DataFrame, staging: str, spec: EntitySpec = PROFILE, also: tuple[str, ...] = ()) -> None:
     """Write the new contents of the touched partitions to the staging folder,
-    unpartitioned (a few files); the table layout is made when publishing."""
-    rows.select(*spec.columns).write.mode("overwrite").parquet(f"{staging}/rows")
+    unpartitioned (a few files); the table layout is made when publishing.
+    Columns named in ``also`` stay in the staging."""
+    rows.select(*spec.columns, *also).write.mode("overwrite").parquet(f"{staging}/rows")
+
+
+def layout_schema(spec: EntitySpec = PROFILE) -> StructType:
+    schema = StructType([spec.table_schema[name] for name in spec.partition_by])
+    return schema.add(KEY_PART, "integer") if spec.key_parts else schema
 
 
 def stage_touched(spark: SparkSession, pairs: list[tuple], staging: str, spec: EntitySpec = PROFILE) -> None:
     """Record which partitions a change touches, next to its staged rows."""
-    schema = StructType([f for f in spec.table_schema.fields if f.name in spec.partition_by])
-    spark.createDataFrame(pairs, schema).coalesce(1).write.mode("overwrite").parquet(f"{staging}/touched")
+    spark.createDataFrame(pairs, layout_schema(spec)).coalesce(1).write.mode("overwrite").parquet(f"{staging}/touched")
 
 
 def staged_touched(spark: SparkSession, staging: str, spec: EntitySpec = PROFILE) -> list[tuple]:
-    schema = StructType([f for f in spec.table_schema.fields if f.name in spec.partition_by])
-    return [tuple(r) for r in spark.read.schema(schema).parquet(f"{staging}/touched").collect()]
+    return [tuple(r) for r in spark.read.schema(layout_schema(spec)).parquet(f"{staging}/touched").collect()]
 
 
 def publish(
@@ -163,14 +189,14 @@ def publish(
 
     ``layout`` arranges the rows into write tasks (default ``sort_for_write``).
     """
-    rows = read_table(spark, f"{staging}/rows", spec)
+    rows = laid_out(spark.read.schema(spec.table_schema).parquet(f"{staging}/rows"), spec)
     touched = staged_touched(spark, staging, spec)
     (
         (layout(rows) if layout else sort_for_write(rows, spec))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", COMPRESSION)
-        .partitionBy(*spec.partition_by)
+        .partitionBy(*spec.layout)
         .parquet(table)
     )
     present = set(partitions_of(rows, spec))
@@ -216,9 +242,9 @@ def rewrite_partitions(
 def file_layout(table_df: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     """Per data file: partition values, path, size and row count."""
     per_file = table_df.select(
-        *spec.partition_by, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
+        *spec.layout, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
     )
-    return per_file.groupBy(*spec.partition_by, "file_path").agg(
+    return per_file.groupBy(*spec.layout, "file_path").agg(
         F.count(F.lit(1)).alias("num_rows"), F.max("file_size").alias("file_size")
     )
 
@@ -226,7 +252,7 @@ def file_layout(table_df: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
 def table_detail(spark: SparkSession, path: str, spec: EntitySpec = PROFILE) -> DataFrame:
     """Per partition holding rows: row count, data files and bytes on storage."""
     files = file_layout(read_table(spark, path, spec), spec)
-    return files.groupBy(*spec.partition_by).agg(
+    return files.groupBy(*spec.layout).agg(
         F.sum("num_rows").cast("bigint").alias("num_rows"),
         F.count(F.lit(1)).cast("bigint").alias("num_files"),
         F.sum("file_size").cast("bigint").alias("size_bytes"),
@@ -257,11 +283,11 @@ def compact_table(
     if finish_publish(spark, path, staging, spec) or path_exists(spark, f"{staging}/{PUBLISHED}"):
         return staged_touched(spark, staging, spec)
     detail = table_detail(spark, path, spec)
-    chosen = compaction_candidates(detail, target_bytes).select(*spec.partition_by, "target_files")
+    chosen = compaction_candidates(detail, target_bytes).select(*spec.layout, "target_files")
     plan = chosen.collect()  # one row per table partition at most
     if not plan:
         return []
-    pairs = [tuple(r[p] for p in spec.partition_by) for r in plan]
+    pairs = [tuple(r[p] for p in spec.layout) for r in plan]
     table = read_table(spark, path, spec).filter(partition_filter(pairs, spec))
     sizes = spark.createDataFrame(plan, chosen.schema)
     total = max(1, sum(int(r["target_files"]) for r in plan))
@@ -269,13 +295,13 @@ def compact_table(
     stage_rows(table, staging, spec)
 
     def by_target_files(rows: DataFrame) -> DataFrame:
-        cond = [rows[p].eqNullSafe(sizes[p]) for p in spec.partition_by]
+        cond = [rows[p].eqNullSafe(sizes[p]) for p in spec.layout]
         bucket = F.pmod(F.xxhash64(rows[spec.key]), sizes["target_files"]).alias("_bucket")
-        spread = rows.join(F.broadcast(sizes), cond, "inner").select(*[rows[c] for c in spec.columns], bucket)
+        spread = rows.join(F.broadcast(sizes), cond, "inner").select(*[rows[c] for c in rows.columns], bucket)
         return (
-            spread.repartition(total, *spec.partition_by, "_bucket")
+            spread.repartition(total, *spec.layout, "_bucket")
             .drop("_bucket")
-            .sortWithinPartitions(*spec.partition_by, spec.key)
+            .sortWithinPartitions(*spec.layout, spec.key)
         )
 
     publish(spark, path, staging, spec, layout=by_target_files)

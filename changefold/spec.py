@@ -15,6 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
+# Name of the folders that split a partition by a hash of the key.
+KEY_PART = "key_part"
+
 
 @dataclass(frozen=True)
 class ChildSpec:
@@ -60,6 +63,9 @@ class EntitySpec:
     children:     keyed child collections.
     lineage:      column holding the one-element lineage list.
     partition_by: table partition columns.
+    key_parts:    each partition is split in so many folders by a hash of the
+                  key, so that a merge rewrites only those that hold its keys;
+                  0 leaves partitions whole.
     table_schema: full schema of the current-state table.
     """
 
@@ -73,6 +79,12 @@ class EntitySpec:
     lineage: str
     partition_by: tuple[str, ...]
     table_schema: StructType
+    key_parts: int = 0
+
+    @property
+    def layout(self) -> tuple[str, ...]:
+        """What the table's folders are named by."""
+        return (*self.partition_by, KEY_PART) if self.key_parts else self.partition_by
 
     @property
     def child_names(self) -> tuple[str, ...]:

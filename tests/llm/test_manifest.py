@@ -47,7 +47,7 @@ def plain_manifest(rows):
     return [
         (row, leaf_of(row), trees[name][0], root, proof + above[i])
         for i, name in enumerate(names) for row, proof in zip(groups[name], trees[name][1])
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
