@@ -8,9 +8,10 @@ row at a time with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changefold.functions.strings import clean_attribute
 from changefold.functions.times import UNKNOWN_CHANGE_TIME, UNKNOWN_CREATION_TIME
@@ -51,38 +52,33 @@ def entry_attributes(e: Column, spec: ChildSpec, changed: Column, created: Colum
     return F.create_map(*pairs)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def keyed_entries(raw: Column, spec: ChildSpec, changed: Column, created: Column) -> Column:
     """Array of ``struct(child_key, entry)`` for a raw child list.
 
     Elements lacking a key part are skipped; of elements sharing a key the
-    later in the list wins.  A null list stays null.  One pass from the end
-    of the list keeps the first sighting of each key, so each element's key
-    is built once.
+    later in the list wins.  A null list stays null.  Keys are sorted with their
+    positions, so that repeated ones are neighbours.
     """
-    usable = F.filter(raw, lambda e: has_key_parts(e, spec))
-    pair = T.StructType([T.StructField("k", T.StringType()), T.StructField("e", T.MapType(T.StringType(), T.StringType()))])
-    start = F.struct(
-        F.array().cast(T.ArrayType(T.StringType())).alias("seen"), F.array().cast(T.ArrayType(pair)).alias("out")
-    )
 
-    def keep_first(acc: Column, e: Column) -> Column:
-        k = child_key(e, spec)
-        added = F.struct(
-            F.array_append(acc["seen"], k).alias("seen"),
-            F.array_append(acc["out"], F.struct(k.alias("k"), e.alias("e"))).alias("out"),
+    def last_of_each(keys: Column) -> Column:
+        def is_last(x: Column, i: Column) -> Column:
+            return ~F.coalesce(F.get(keys, i + 1)["k"] == x["k"], F.lit(False))
+
+        return F.array_sort(F.transform(F.filter(keys, is_last), lambda x: F.struct(x["i"].alias("i"), x["k"].alias("k"))))
+
+    def keyed(usable: Column) -> Column:
+        keys = F.array_sort(F.transform(usable, lambda e, i: F.struct(child_key(e, spec).alias("k"), i.alias("i"))))
+        return F.transform(
+            let(keys, last_of_each),
+            lambda x: F.struct(x["k"].alias("child_key"), entry_attributes(usable[x["i"]], spec, changed, created).alias("entry")),
         )
-        return F.when(F.array_contains(acc["seen"], k), acc).otherwise(added)
-
-    last = F.reverse(F.aggregate(F.reverse(usable), start, keep_first)["out"])
-    return F.when(
-        raw.isNotNull(),
-        F.transform(
-            last,
-            lambda x: F.struct(
-                x["k"].alias("child_key"), entry_attributes(x["e"], spec, changed, created).alias("entry")
-            ),
-        ),
-    )
+
+    return F.when(raw.isNotNull(), let(F.filter(raw, lambda e: has_key_parts(e, spec)), keyed))
 
 
 def key_children(raw: Column, spec: ChildSpec, changed: Column, created: Column) -> Column:
@@ -147,11 +143,17 @@ def delete_list_elements(incoming: Column, existing: Column) -> Column:
     return F.when(_empty(existing), F.lit(None)).when(_empty(incoming), existing).otherwise(kept)
 
 
+def with_attribute(e: Column, name: str, value: Column) -> Column:
+    """An element with one attribute set.  Of attributes that the element repeats
+    the last stays; a null element stays null."""
+    repeated = F.size(F.array_distinct(F.map_keys(e))) < F.size(e)
+    once = F.map_from_entries(
+        F.filter(F.map_entries(e), lambda x, i: ~F.array_contains(F.slice(F.map_keys(e), i + 2, F.size(e)), x["key"]))
+    )
+    others = F.map_filter(F.when(repeated, once).otherwise(e), lambda k, v: k != F.lit(name))
+    return F.map_concat(others, F.create_map(F.lit(name), value))
+
+
 def stamp_list_elements(elements: Column, ts: Column) -> Column:
     """Set or overwrite ``last_updated_timestamp`` in every element; nulls stay null."""
-    return F.transform(
-        elements,
-        lambda e: F.map_concat(
-            F.map_filter(e, lambda k, v: k != F.lit(ENTRY_TIME)), F.create_map(F.lit(ENTRY_TIME), ts)
-        ),
-    )
+    return F.transform(elements, lambda e: with_attribute(e, ENTRY_TIME, ts))

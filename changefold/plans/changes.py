@@ -17,6 +17,7 @@ from changefold.functions.children import (
     has_key_parts,
     stamp_list_elements as stamp_elements,
     upsert_list_elements as upsert_elements,
+    with_attribute,
 )
 from changefold.functions.lineage import source_info
 from changefold.functions.strings import concat_null_text
@@ -206,17 +207,14 @@ def _element_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def with_pk(e):
         pk = F.when(has_key_parts(e, PREFERENCES), child_key(e, PREFERENCES)).otherwise(F.lit(""))
-        return F.map_concat(F.map_filter(e, lambda k, v: k != F.lit(ELEMENT_KEY)), F.create_map(F.lit(ELEMENT_KEY), pk))
+        return with_attribute(F.coalesce(e, F.create_map().cast("map<string,string>")), ELEMENT_KEY, pk)
 
     incoming = newest.select("customer_number", F.transform("raw", with_pk).alias("incoming"))
     stored = I.store(spark, data_dir).select(
         "customer_number",
         F.transform(
             F.array_sort(F.map_keys("preferences")),
-            lambda k: F.map_concat(
-                F.map_filter(F.col("preferences")[k], lambda a, v: a != F.lit(ELEMENT_KEY)),
-                F.create_map(F.lit(ELEMENT_KEY), k),
-            ),
+            lambda k: with_attribute(F.col("preferences")[k], ELEMENT_KEY, k),
         ).alias("existing"),
     )
     return incoming.join(stored, "customer_number", "inner")

@@ -63,6 +63,18 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields])
 
 
+def drop_redelivered(messages: DataFrame, within: str) -> DataFrame:
+    """A stream without records whose payload arrived already in the time ``within``.
+
+    The watermark follows the time of arrival, not that of the message or the
+    broker, so no record is ever too late, and payloads are forgotten in time.
+    Tombstones, which have no payload, all stay.
+    """
+    told = F.coalesce(F.sha2("payload", 256), F.concat_ws("-", *FEED_KEYS))
+    arriving = messages.withColumn("_arrived", F.current_timestamp()).withColumn("_payload", told)
+    return arriving.withWatermark("_arrived", within).dropDuplicatesWithinWatermark(["_payload"]).drop("_arrived", "_payload")
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks (default: the
     cluster's parallelism) when the source yields fewer splits.

@@ -1,5 +1,7 @@
 """Column operators on hand-built rows, including odd values."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from changefold.functions import children as CH
@@ -179,3 +181,21 @@ def test_append_and_prepend(spark):
     assert got == [[{"b": "2"}, {"a": "1"}], [{"b": "2"}], [{"a": "1"}], None]
     both = df.select(L.prepend_source_info(F.array(F.col("r")), F.col("e"))).first()[0]
     assert both == [{"a": "1"}, {"b": "2"}]
+
+
+def test_long_child_lists_are_keyed_quickly(spark):
+    element = "map('customerID', '1', 'addressID', cast(i % 40000 as string), 'cityIATACode', cast(i as string))"
+    raw = F.expr(f"transform(sequence(0, 49999), i -> {element})")
+    keyed = spark.range(1).select(CH.key_children(raw, ADDRESSES, F.lit("t"), F.lit("c")).alias("m"))
+    start = time.monotonic()
+    got = keyed.first().m
+    assert time.monotonic() - start < 20
+    assert len(got) == 40_000 and "39999" in got["1.39999"].values() and "40000" in got["1.0"].values()
+
+
+def test_elements_may_repeat_a_name_or_be_null(spark):
+    # Made-up preference elements, one with a name twice.
+    texts = ['[{"usage":"x","usage":"y","k":"1"},null,{}]', "[]", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.from_json("t", "array<map<string,string>>").alias("raw"))
+    got = [r[0] for r in df.select(CH.stamp_list_elements(F.col("raw"), F.lit("now"))).collect()]
+    assert got == [[{"k": "1", "usage": "y", "last_updated_timestamp": "now"}, None, {"last_updated_timestamp": "now"}], [], None]

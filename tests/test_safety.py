@@ -4,14 +4,16 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from changefold.operators.components import connected_components
 from changefold.operators.envelope import validate_messages, validate_newer_messages
 from changefold.operators.merge import upsert
-from changefold.plans import inputs as I, merging
+from changefold.plans import changes, inputs as I, merging
 from changefold.plans.batch import seed_table
 from changefold.sources import tables
-from messages import message
+from changefold.sources.topic import FEED_SCHEMA
+from messages import feed_rows, message
 
 
 def test_long_chain_is_one_component(spark):
@@ -88,3 +90,22 @@ def test_interrupted_compaction_loses_no_row(spark, small_dir, tmp_path, monkeyp
     assert tables.read_table(spark, path).count() < len(rows)
     tables.compact_table(spark, path, staging, 1 << 30)
     assert sorted(str(r.customer_number) for r in tables.read_table(spark, path).collect()) == rows
+
+
+def test_lists_with_repeated_names_and_null_elements(spark, tmp_path, odd_dir):
+    names = [str(r[0]) for r in I.store(spark, odd_dir).filter(F.size("preferences") > 0).select("customer_number").limit(2).collect()]
+    # Made-up messages with a name twice in one element, and with a null element.
+    keys = '"customerID":"%s","preferenceCategoryCode":"C","preferenceTypeCode":"T"'
+    element = "{" + keys % names[0] + ',"usage":"x","usage":"y"}'
+    payloads = [message(customer=n, changed="05Jan2027 10:00:00.000", preferenceDetails=["here"]).replace(b'"here"', b"null," + element.encode()) for n in names]
+    spark.createDataFrame(feed_rows(payloads), FEED_SCHEMA).write.parquet(str(tmp_path / "profile_feed.parquet"))
+    I.store(spark, odd_dir).write.parquet(str(tmp_path / "profile_store.parquet"))
+    stamped = changes.stamp_list_elements(spark, str(tmp_path)).collect()
+    assert [(r.position, r.element and r.element["usage"]) for r in stamped] == [(0, None), (1, "y")] * 2
+    latest = changes.latest_list_elements(spark, str(tmp_path)).collect()
+    assert {(r.customer_number, r.pk) for r in latest} == {(n, f"{names[0]}.C.T") for n in names}
+    stored = {r.customer_number: set(r.preferences) for r in I.store(spark, odd_dir).collect() if r.customer_number in names}
+    for r in changes.upsert_list_elements(spark, str(tmp_path)).collect():
+        assert r.pks[:2] == ["", f"{names[0]}.C.T"] and set(r.pks[2:]) == stored[r.customer_number] - {r.pks[1]}
+    for r in changes.delete_list_elements(spark, str(tmp_path)).collect():
+        assert set(r.remaining_pks) == stored[r.customer_number] - {f"{names[0]}.C.T"}

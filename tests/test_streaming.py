@@ -132,3 +132,17 @@ def test_every_batch_leaves_its_figures(spark, tmp_path):
     assert [r.oldest_record for r in got] == sorted(r.oldest_record for r in got)
     assert [r.published_at for r in got] == sorted(r.published_at for r in got)
     assert all(r.lag_seconds == pytest.approx((r.published_at - r.oldest_record).total_seconds()) for r in got)
+
+
+def test_copies_cost_no_merge_while_remembered(spark, tmp_path):
+    first, second = BATCHES[0]
+    batches = [[first, second, first, None], [second, None, BATCHES[2][0]], [first]]
+    found = {}
+    for remember in (None, "1 hour"):
+        landing, table, work, figures = (str(tmp_path / f"{x}-{remember}") for x in ("in", "table", "work", "figures"))
+        land(spark, landing, batches)
+        create_table(spark, table)
+        run(spark, landing, table, work, figures=figures, remember=remember)
+        found[remember] = snapshot(spark, table), [r.records for r in spark.read.parquet(figures).orderBy("batch_id").collect()]
+    assert found[None][0] == found["1 hour"][0]
+    assert found[None][1] == [4, 3, 1] and found["1 hour"][1][:3] == [3, 2, 0]
