@@ -251,7 +251,11 @@ def file_layout(table_df: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
 
 def table_detail(spark: SparkSession, path: str, spec: EntitySpec = PROFILE) -> DataFrame:
     """Per partition holding rows: row count, data files and bytes on storage."""
-    files = file_layout(read_table(spark, path, spec), spec)
+    return summed_layout(file_layout(read_table(spark, path, spec), spec), spec)
+
+
+def summed_layout(files: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """The same for each partition, from the figures of its files."""
     return files.groupBy(*spec.layout).agg(
         F.sum("num_rows").cast("bigint").alias("num_rows"),
         F.count(F.lit(1)).cast("bigint").alias("num_files"),
@@ -269,6 +273,19 @@ def compaction_candidates(detail: DataFrame, target_bytes: int, min_files: int =
     ).filter(F.col("target_files") < F.col("num_files"))
 
 
+def spread_over_files(rows: DataFrame, sizes: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """Rows in as many tasks for each partition as ``sizes``, a row per partition, has ``target_files``."""
+    cond = [rows[p].eqNullSafe(sizes[p]) for p in spec.layout]
+    bucket = F.pmod(F.xxhash64(rows[spec.key]), sizes["target_files"]).alias("_bucket")
+    spread = rows.join(F.broadcast(sizes), cond, "inner").select(*[rows[c] for c in rows.columns], bucket)
+    total = max(1, sizes.agg(F.sum("target_files")).first()[0] or 0)
+    return (
+        spread.repartition(total, *spec.layout, "_bucket")
+        .drop("_bucket")
+        .sortWithinPartitions(*spec.layout, spec.key)
+    )
+
+
 def compact_table(
     spark: SparkSession, path: str, staging: str, target_bytes: int = 128 * 1024 * 1024, spec: EntitySpec = PROFILE
 ) -> list[tuple]:
@@ -290,19 +307,7 @@ def compact_table(
     pairs = [tuple(r[p] for p in spec.layout) for r in plan]
     table = read_table(spark, path, spec).filter(partition_filter(pairs, spec))
     sizes = spark.createDataFrame(plan, chosen.schema)
-    total = max(1, sum(int(r["target_files"]) for r in plan))
     stage_touched(spark, pairs, staging, spec)
     stage_rows(table, staging, spec)
-
-    def by_target_files(rows: DataFrame) -> DataFrame:
-        cond = [rows[p].eqNullSafe(sizes[p]) for p in spec.layout]
-        bucket = F.pmod(F.xxhash64(rows[spec.key]), sizes["target_files"]).alias("_bucket")
-        spread = rows.join(F.broadcast(sizes), cond, "inner").select(*[rows[c] for c in rows.columns], bucket)
-        return (
-            spread.repartition(total, *spec.layout, "_bucket")
-            .drop("_bucket")
-            .sortWithinPartitions(*spec.layout, spec.key)
-        )
-
-    publish(spark, path, staging, spec, layout=by_target_files)
+    publish(spark, path, staging, spec, layout=lambda rows: spread_over_files(rows, sizes, spec))
     return pairs
