@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.strings import classify_action, clean_string, strip_controls
-from changefold.functions.times import parse_change_time
+from changefold.functions.times import normalize_change_time, parse_change_time, version_millis
+from changefold.profile import PROFILE
+from changefold.spec import EntitySpec
 
 MISSING_PERSON = "missing_person"
 MISSING_TIME = "missing_time"
@@ -49,3 +51,19 @@ def deleted_persons(actions: DataFrame) -> DataFrame:
     order = F.struct(F.col("ts"), (F.col("action_class") == F.lit("D")).alias("is_delete"))
     latest = rows.groupBy("person").agg(F.max_by("action_class", order).alias("latest_class"))
     return latest.filter(F.col("latest_class") == F.lit("D")).select("person")
+
+
+def deletion_times(actions: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """Per customer, ``deleted_until``: the version of their latest delete with a readable time."""
+    valid = validate_actions(actions).filter(F.col("reject_reason").isNull() & (F.col("action_id") == "D"))
+    rows = valid.select(
+        strip_controls(F.col("person_id")).alias(spec.key),
+        version_millis(normalize_change_time(clean_string(F.col("change_time")))).alias("deleted_until"),
+    )
+    return rows.groupBy(spec.key).agg(F.max("deleted_until").alias("deleted_until")).filter(F.col("deleted_until").isNotNull())
+
+
+def after_deletion(rows: DataFrame, deletions: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
+    """Stored or change rows newer than their customer's deletion."""
+    known = rows.join(deletions, spec.key, "left")
+    return known.filter(F.col("deleted_until").isNull() | (F.col(spec.version) > F.col("deleted_until"))).select(*rows.columns)

@@ -213,3 +213,35 @@ def collapse_batch(changes: DataFrame, spec: EntitySpec = PROFILE) -> DataFrame:
     items = changes.filter(F.col(spec.key).isNotNull()).select(*explode_cols).select(*flat_cols)
     first = items.groupBy(spec.key, "collection", "child_key").agg(*first_aggs)
     return first.groupBy(spec.key).agg(*second_aggs).select(*out)
+
+
+def needed_records(changes: DataFrame, record: tuple[str, ...], spec: EntitySpec = PROFILE) -> DataFrame:
+    """The records, named by the columns ``record``, from which ``collapse_batch`` takes anything.
+
+    These are the sources of each key's newest non-null values, of its newest child
+    entries and of the two ends of its lineage.  ``record`` decides ties.
+    """
+    name = F.struct(*record)
+    ordered = F.struct(*spec.order)
+    lineage = head(F.col(spec.lineage))
+    winners = [
+        F.max_by(name, F.when(F.col(c).isNotNull(), F.struct(*spec.order, F.col(c), *record)))
+        for c in spec.scalars if c != "processing_time"
+    ]
+    winners.append(F.max_by(name, F.struct(ordered, *record)))
+    first = F.struct(numeric_order(lineage[FIRST_TIMESTAMP]), lineage[FIRST_UUID].isNull(), lineage[FIRST_UUID], *record)
+    winners.append(F.min_by(name, first))
+    rows = changes.filter(F.col(spec.key).isNotNull())
+    scalars = rows.groupBy(spec.key).agg(F.array(*winners).alias("records")).select(F.explode("records").alias("record"))
+
+    def entries(collection: str) -> Column:
+        told = F.transform(
+            F.map_entries(collection),
+            lambda e: F.struct(F.lit(collection).alias("collection"), e["key"].alias("child_key"), e["value"][ENTRY_TIME].alias("time")),
+        )
+        return F.coalesce(told, F.array())
+
+    children = rows.select(spec.key, "message_uuid", name.alias("record"), F.explode(F.concat(*map(entries, spec.child_names))).alias("e"))
+    newest = F.max_by("record", F.struct("e.time", "message_uuid", "record")).alias("record")
+    taken = children.groupBy(spec.key, "e.collection", "e.child_key").agg(newest).select("record")
+    return scalars.union(taken).filter(F.col("record").isNotNull()).select("record.*").distinct()

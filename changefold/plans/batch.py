@@ -20,6 +20,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.operators.actions import after_deletion
 from changefold.operators.collapse import collapse_batch
 from changefold.operators.derive import derive_changes
 from changefold.operators.envelope import REASON_COL, TEXT_COL, validate_messages
@@ -90,6 +91,7 @@ def stage_incoming(
     now,
     spec: EntitySpec,
     validate: Callable[..., DataFrame],
+    deletions: DataFrame | None = None,
 ) -> DataFrame:
     """Validate, derive, quarantine and collapse; the collapsed batch is staged.
 
@@ -111,6 +113,8 @@ def stage_incoming(
     if quarantine:
         quarantine_rejects(changes, keep, quarantine, batch_id)
     valid = changes.filter(F.col(REASON_COL).isNull())
+    if deletions is not None:
+        valid = after_deletion(valid, deletions, spec)
     collapse_batch(valid, spec).write.mode("overwrite").parquet(f"{staging}/incoming")
     return spark.read.schema(spec.table_schema).parquet(f"{staging}/incoming")
 
@@ -155,6 +159,7 @@ def process_batch(
     validate: Callable[..., DataFrame] = validate_messages,
     figures: str | None = None,
     changes: str | None = None,
+    deletions: DataFrame | None = None,
     spec: EntitySpec = PROFILE,
 ) -> BatchOutcome:
     """Fold one batch of raw messages into the table at ``table``.
@@ -164,7 +169,8 @@ def process_batch(
     stored partition is rewritten.  ``validate`` judges the records.  With
     ``figures``, a folder, a row on the batch is written there once readers see
     it; with ``changes``, a folder, the rows it changed, before and after.
-    Re-running a batch whose staging is complete only republishes it.
+    Messages up to a customer's time in ``deletions`` (see ``deletion_times``) are
+    left out.  Re-running a batch whose staging is complete only republishes it.
 
     In a table split by ``key_parts`` the batch reads and rewrites only the parts
     that hold its keys, and finds them in the index beside the table.
@@ -183,7 +189,7 @@ def process_batch(
     if is_complete(spark, f"{staging}/rows"):
         finish()
         return BatchOutcome(batch_id, republished=True)
-    incoming = stage_incoming(spark, messages, staging, keep, payload, quarantine, batch_id, now, spec, validate)
+    incoming = stage_incoming(spark, messages, staging, keep, payload, quarantine, batch_id, now, spec, validate, deletions)
     n = incoming.count()
     stored = read_table(spark, table, spec)
     if prune:

@@ -27,7 +27,7 @@ from changefold.functions.lineage import (
 from changefold.operators import merge as M
 from changefold.operators import reports as R
 from changefold.operators.collapse import collapse_batch
-from changefold.operators.envelope import validate_newer_messages
+from changefold.operators.envelope import REASON_COL, TEXT_COL, validate_newer_messages
 from changefold.plans import inputs as I
 from changefold.plans.batch import process_batch, seed_table
 from changefold.session import job_dir
@@ -81,21 +81,24 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after judging quarantined records anew and folding in those now valid.
 
     Records of newer producers, which name the customer ``customerNumber`` or
-    write ISO times, become valid; the others go to the new quarantine with
-    the reason that still holds.
+    write ISO times, become valid.  The quarantine keeps all records until the
+    table holds these; then only the others stay, with the reason that still holds.
     """
     folder = job_dir(spark, "quarantine-replay")
-    table = f"{folder}/table"
+    table, quarantine = f"{folder}/table", f"{folder}/quarantine"
     seed_table(spark, I.store(spark, data_dir), table)
+    spark.read.parquet(I.table_path(data_dir, "profile_quarantine")).write.parquet(quarantine)
     process_batch(
         spark,
-        spark.read.parquet(I.table_path(data_dir, "profile_quarantine")).select("quarantine_id", "payload"),
+        spark.read.parquet(quarantine).select("quarantine_id", "payload", "rejected_at"),
         table,
         staging=f"{folder}/staging/batch=0",
-        keep=("quarantine_id",),
-        quarantine=f"{folder}/quarantine",
+        keep=("quarantine_id", "rejected_at"),
+        quarantine=f"{folder}/still-rejected",
         validate=validate_newer_messages,
     )
+    left = spark.read.parquet(f"{folder}/still-rejected")
+    left.select("quarantine_id", F.col(TEXT_COL).alias("payload"), REASON_COL, "rejected_at").write.mode("overwrite").parquet(quarantine)
     return read_table(spark, table)
 
 
