@@ -49,6 +49,8 @@ NOTED = re.compile(
 )
 REPLYING = re.compile(rf"(?:[a-z]+[_-])?(?:{REPLIES})(?:[_-].*)?", re.I | re.S)
 FOLLOWS, SIBLINGS = 0.7, 0.4
+#: Capacities below this are used up.
+LEAST = 1e-9
 
 
 @dataclass
@@ -182,7 +184,8 @@ def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> li
     """Which nodes a minimum cut leaves with the source.
 
     A positive score is a node's capacity from the source, a negative one that
-    to the sink; ``edges`` hold both ways.  Flow is pushed along shortest paths.
+    to the sink; ``edges`` hold both ways.  Each turn measures all nodes' distances
+    from the source and then pushes flow along all shortest paths at once.
     """
     if all(s > 0 for s in scores) or all(s <= 0 for s in scores):
         return [s > 0 for s in scores]
@@ -191,28 +194,44 @@ def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> li
         near[a][b] = near[a].get(b, 0.0) + capacity
         near[b][a] = near[b].get(a, 0.0) + capacity
     while True:
-        before = {i: i for i, s in enumerate(left) if s > 1e-9}
-        queue, end = list(before), None
+        starts = [i for i, s in enumerate(left) if s > LEAST]
+        far, queue, end = dict.fromkeys(starts, 0), list(starts), None
         for a in queue:
-            if left[a] < -1e-9:
-                end = a
+            if end is not None and far[a] >= end:
                 break
+            if left[a] < -LEAST:
+                end = far[a]
             for b, capacity in near[a].items():
-                if capacity > 1e-9 and b not in before:
-                    before[b] = a
+                if capacity > LEAST and b not in far:
+                    far[b] = far[a] + 1
                     queue.append(b)
         if end is None:
-            return [i in before for i in range(len(scores))]
-        steps, at = [], end
-        while before[at] != at:
-            steps.append((before[at], at))
-            at = before[at]
-        push = min(left[at], -left[end], *(near[a][b] for a, b in steps))
-        left[at] -= push
-        left[end] += push
-        for a, b in steps:
-            near[a][b] -= push
-            near[b][a] += push
+            return [i in far for i in range(len(scores))]
+        onward: dict[int, list[int]] = {}  # steps of a node that may still lead to an end
+        for start in starts:
+            path = [start]
+            while path and left[start] > LEAST:
+                at = path[-1]
+                if left[at] < -LEAST:
+                    steps = list(zip(path, path[1:]))
+                    push = min(left[start], -left[at], *(near[a][b] for a, b in steps))
+                    left[start] -= push
+                    left[at] += push
+                    for a, b in steps:
+                        near[a][b] -= push
+                        near[b][a] += push
+                    path = [start]
+                    continue
+                if at not in onward:
+                    onward[at] = [b for b in near[at] if far.get(b) == far[at] + 1 <= end]
+                while onward[at] and near[at][onward[at][-1]] <= LEAST:
+                    onward[at].pop()
+                if onward[at]:
+                    path.append(onward[at][-1])
+                else:
+                    path.pop()
+                    if path:
+                        onward[path[-1]].pop()
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:

@@ -83,24 +83,29 @@ def fit_log_ratio(labelled: DataFrame, strength: float = 4.0) -> DataFrame:
 def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``pages`` with host, path, the rule that fits, the model's score and the verdict.
 
-    ``rules`` maps ``host/path`` to ``allow`` or ``block``.  All URLs that a
-    rule decides train the model.  Its threshold lies between the mean scores
-    of both kinds, nearer to the kind that spreads less.  If one kind is
-    missing, the model blocks nothing.  Null and odd URLs have empty parts.  Columns
+    ``rules`` maps ``host/path`` to ``allow`` or ``block``.  Four fifths of the URLs
+    that a rule decides, by a hash, train the model; the threshold comes from the
+    other fifth.  The model shall not learn the rules themselves, so it reads no URL's
+    top-level domain, nor as many leading parts of the path as rules name.  It lies between the mean scores of both kinds, nearer to the
+    kind that spreads less; if one kind is missing, the model blocks nothing.  Null and odd URLs have empty parts.  Columns
     of ``pages`` with the names of added ones are replaced, all others stay.
     """
     verdict_of = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.create_map().cast("map<string,string>")
+    named = max((rule.rstrip("/").count("/") for rule in rules), default=0)
+    site, page = F.regexp_replace("host", r"(^|\.)[^.]*$", ""), F.regexp_replace("path", f"^(/[^/]*){{0,{named}}}", "")
     parts = pages.withColumns(url_parts(F.col("url"))).withColumn("rule", matching_rule(rules)).withColumn(
         "_ruled", verdict_of[F.col("rule")]
-    ).withColumn("_grams", grams(F.concat("host", "path")))
-    labelled = parts.filter("_ruled is not null").select("_grams", (F.col("_ruled") == "allow").alias("accepted"))
-    model = checkpointed(fit_log_ratio(labelled)).select("model").scalar()
+    ).withColumn("_grams", grams(F.concat(site, page)))
+    labelled = parts.filter("_ruled is not null").select(
+        "_grams", (F.col("_ruled") == "allow").alias("accepted"), (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held_out")
+    )
+    model = checkpointed(fit_log_ratio(labelled.filter("not held_out"))).select("model").scalar()
 
     def scored(df: DataFrame) -> DataFrame:
         total = F.aggregate("_grams", F.lit(0.0), lambda s, g: s + F.get(F.col("_model"), g))
         return df.withColumn("_model", model).withColumn("score", F.round(total / F.size("_grams"), 9)).drop("_model", "_grams")
 
-    kinds = scored(labelled).agg(
+    kinds = scored(labelled.filter("held_out")).agg(
         *(f(F.when(F.col("accepted") == yes, F.col("score"))).alias(f"{n}_{yes}") for yes in (True, False) for n, f in (("mean", F.avg), ("spread", F.stddev_pop)))
     )
     threshold = checkpointed(kinds.select(

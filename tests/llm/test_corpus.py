@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -82,6 +83,10 @@ def test_url_rules_and_model(spark):
     assert got[odd[-2]].verdict == "allow" and got[odd[-1]].verdict == "block"
     learned = [r for r in rows if r.rule]
     assert sum((r.score > 0) == (rules[r.rule] == "allow") for r in learned) > 0.95 * len(learned)
+    # The same path on hosts of both kinds: what the rules name decides nothing.
+    more = [f"https://{h}.example.org/{p}/{i}" for i in range(20) for h in ("good", "pills") for p in ("de", "fr", "en")]
+    judged = url_filter.filter_urls(spark.createDataFrame([(u,) for u in urls + more], "url string"), rules).filter("rule is null").collect()
+    assert all((r.verdict == "allow") == ("good" in r.host) for r in judged) and len(judged) == len(more)
     empty = url_filter.filter_urls(spark.createDataFrame([], "url string"), rules)
     assert empty.count() == 0
 
@@ -283,6 +288,15 @@ def test_minimum_cut_is_minimal():
         assert cost(html_text.content_side(scores, edges)) == pytest.approx(least)
 
 
+def test_long_pages_take_little_time():
+    rng = random.Random(6)
+    parts = [f"<p>{invented(rng, 30)}</p>" if i % 50 < 30 else f"<li><a href='#'>{invented(rng, 2)}</a></li>" for i in range(50_000)]
+    weights = {"main": 1.0, "aside": -3.0, **{t: rng.uniform(-1, 1) for b in html_text.page_blocks("".join(parts[:100])) for t in b.traits()}}
+    start = time.monotonic()
+    html_text.main_text("<body>" + "".join(parts) + "</body>", weights)
+    assert time.monotonic() - start < 20
+
+
 def test_word_statistics_and_line_model(documents, spark, texts, nothing):
     rng = random.Random(8)
     # Made-up junk: signs after every word, or cells between bars.
