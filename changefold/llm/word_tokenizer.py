@@ -28,7 +28,7 @@ CLOSING = ".,!?;:#*$%&"
 #: Words of one part that lower-casing and composing leave as they are.
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
 ENDS_PLAIN = "[a-z0-9ß-öø-ÿ]$"
-TEXT_BYTES = 16_000_000
+TEXT_BYTES = 4_000_000
 WORDS_JOINED = 100
 
 
@@ -66,7 +66,7 @@ class WordTokenizer:
     Other tokenizer files are refused.  At most about ``most`` words stay known.
     """
 
-    def __init__(self, path: str, most: int = 1_200_000):
+    def __init__(self, path: str, most: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
         from tokenizers import Tokenizer
 
