@@ -8,6 +8,7 @@ priority, is dropped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -19,6 +20,10 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+#: Stands in no word.
+MARK = "\x01"
+FOUND = "array<struct<last:int,before:int,priority:int,label:string,sure:double>>"
+
 #: Phrases that are always reported, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -92,7 +97,7 @@ LICENSES = [
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike( \d \d)?( international| unported)?"),
     ("cc-by", "creative", r"creative commons attribution( \d \d)?( international| unported)?"),
     ("public-domain", "domain", r"public domain( dedication)?"),
-    ("proprietary", "proprietary", r"proprietary( and confidential)?"),
+    ("proprietary", "proprietary", r"proprietary (and confidential|(software )?licen[cs]e)"),
 ]
 #: Names that mean a license only next to words which say so: as identifiers, or in short statements.
 SHORT_NAMES = [
@@ -188,18 +193,50 @@ def spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def places(words: Column, pattern: Column) -> Column:
-    """The word at which each match of a pattern starts, with the text from there to the next match."""
-    parts = F.split(words, F.concat(F.lit("(?="), pattern, F.lit(")")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<first:int,text:string>>").alias("found"))
-    return F.aggregate(
-        parts, start,
-        lambda a, part: F.struct(
-            (a["at"] + spaces(part)).alias("at"),
-            F.array_append(a["found"], F.struct(a["at"].alias("first"), F.concat(part, F.lit(" ")).alias("text"))).alias("found"),
-        ),
-        lambda a: F.filter(a["found"], lambda x: F.regexp_like(x["text"], F.concat(F.lit("^"), pattern))),
-    )
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def places(words: Column, rule: Column) -> Column:
+    """Detections of a rule: every word at which it matches, in time linear in the text."""
+    pattern = F.concat(F.lit("(?=(("), rule["lead"], F.lit(")"), rule["pattern"], F.lit("))"))
+
+    def located(matched: Column) -> Column:
+        # A mark before each match ends the word before it; the text starts with a space, so that "word" exists for the first one too.
+        marked = F.split(F.regexp_replace(words, pattern, F.lit(MARK)), " ")
+        starts = F.filter(F.transform(marked, lambda word, at: F.when(F.endswith(word, F.lit(MARK)), at)), lambda at: at.isNotNull())
+        leads = F.regexp_extract_all(words, pattern, F.lit(2))
+        return F.zip_with(starts, F.arrays_zip(matched.alias("text"), leads.alias("lead")), lambda at, match: F.struct(
+            (at + spaces(match["text"]) - 1).alias("last"), (-at - spaces(match["lead"])).alias("before"),
+            rule["priority"].alias("priority"), rule["label"].alias("label"), rule["sure"].alias("sure"),
+        ))
+
+    return once(F.regexp_extract_all(words, pattern, F.lit(1)), lambda matched: F.when(F.size(matched) > 0, located(matched)).otherwise(F.array().cast(FOUND)))
+
+
+def outermost(found: Column) -> Column:
+    """Detections that lie in no longer one, nor in the place of one with higher priority.
+
+    In order of their start, longer and more important ones first, a detection is
+    covered if one before it reaches further.  The furthest reach up to each one
+    is found by doubling the distance looked back.
+    """
+    def reach(d: Column) -> Column:
+        return F.struct(d["last"], d["before"], d["priority"])
+
+    def ordered(d: Column) -> Column:
+        return F.struct((-d["before"]).alias("first"), (-d["last"]).alias("back"), (-d["priority"]).alias("rank"), d.alias("found"))
+
+    def look_back(furthest: Column, doubled: Column) -> Column:
+        distance = F.pow(F.lit(2), doubled).cast("int")
+        return F.transform(furthest, lambda r, at: F.greatest(r, F.get(furthest, at - distance)))
+
+    def open_ones(rows: Column) -> Column:
+        furthest = F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(rows) + 1)).cast("int")), F.transform(rows, reach), look_back)
+        return once(furthest, lambda m: F.filter(rows, lambda d, at: F.get(m, at) <= reach(d)))
+
+    return once(F.transform(F.sort_array(F.transform(found, ordered)), lambda row: row["found"]), open_ones)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -217,33 +254,15 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         "_words", F.when(reduce(or_, (F.contains(F.lower(text), F.lit(t)) for t in TRIGGERS)) | F.regexp_like(text, F.lit(SHORT_TRIGGERS)), plain)
     )
 
-    def spans(rule: Column) -> Column:
-        def span(place: Column) -> Column:
-            matched = F.regexp_substr(place["text"], F.concat(rule["lead"], rule["pattern"]))
-            skipped = F.when(rule["lead"] == "", 0).otherwise(spaces(F.regexp_substr(place["text"], F.concat(rule["lead"], F.lit("(?="), rule["pattern"], F.lit(")")))))
-            return F.struct(
-                rule["label"].alias("label"), (place["first"] + skipped).alias("first"), (place["first"] + spaces(matched) - 1).alias("last"),
-                rule["priority"].alias("priority"), rule["sure"].alias("sure"),
-            )
+    def named(found: Column) -> Column:
+        return F.transform(found, lambda d: F.struct(d["label"].alias("label"), (-d["before"]).alias("first"), d["last"].alias("last"), d["priority"].alias("priority"), d["sure"].alias("sure")))
 
-        return F.transform(places(F.col("_words"), F.concat(rule["lead"], rule["pattern"])), span)
+    def search(rules: Column) -> Column:
+        return F.coalesce(F.flatten(F.transform(rules, lambda rule: places(F.col("_words"), rule))), F.array().cast(FOUND))
 
     known = F.array(*(
         F.struct(F.lit(label).alias("label"), F.lit("").alias("lead"), F.lit(f" {phrase}(?= )").alias("pattern"), F.lit(9).alias("priority"), F.lit(0.5).alias("sure"))
         for phrase, label in PHRASES.items()
     ))
     used = F.filter(rules(), lambda r: F.contains("_words", F.concat(F.lit(" "), r["keyword"])))
-    empty = F.array().cast("array<struct<label:string,first:int,last:int,priority:int,sure:double>>")
-    found = counted.withColumns({
-        "phrases": F.coalesce(F.flatten(F.transform(known, spans)), empty),
-        "_all": F.coalesce(F.flatten(F.transform(used, spans)), empty),
-    })
-
-    def covered(inner: Column) -> Column:
-        def covers(outer: Column) -> Column:
-            longer = outer["last"] - outer["first"] > inner["last"] - inner["first"]
-            return (outer["first"] <= inner["first"]) & (outer["last"] >= inner["last"]) & (longer | (outer["priority"] > inner["priority"]))
-
-        return F.exists("_all", covers)
-
-    return found.withColumn("detections", F.filter("_all", lambda d: ~covered(d))).drop("_words", "_all")
+    return counted.withColumns({"phrases": named(search(known)), "detections": named(outermost(search(used)))}).drop("_words")
