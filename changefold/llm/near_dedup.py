@@ -10,7 +10,8 @@ missed less than once in 2,000 times, and more similar ones far more rarely.
 Documents with equal shingle sets are one node from the start.  Nodes that
 keys connect form clusters; a document can only be linked inside its cluster.
 There, links are confirmed on the full shingle sets: small clusters many at a
-time, large ones in pairs of blocks.  Each task returns who is linked as a star
+time, large ones in pairs of blocks, first with some of their nodes and then only
+for nodes that these did not connect.  Each task returns who is linked as a star
 around the smallest node, never all pairs.
 """
 
@@ -163,23 +164,30 @@ def stars(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tup
     return found
 
 
-def confirmed_links(members: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``(a, b)`` that connect all nodes linked at ``similarity`` percent.
+def dealt_to_tasks(members: DataFrame) -> DataFrame:
+    """``members`` in tasks that together compare every ``open`` node with all of its component.
 
-    ``members`` has ``component``, ``node`` and the full set as ``shingles``.
+    Components with one block go many to a task.  Larger ones are cut in blocks,
+    with a task for each pair of blocks of which one or both are open.
     """
-    sizes = checkpointed(members.groupBy("component").agg(F.count(F.lit(1)).alias("n")))
-    groups = sizes.filter(F.col("n") <= BLOCK).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // BLOCK + 1
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(sizes, "component").withColumn("blocks", blocks).withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("task", F.when(F.col("blocks") > 1, F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")))
-                    .otherwise(F.pmod(F.xxhash64("component"), F.lit(groups))))
+    sizes = checkpointed(members.groupBy("component").agg(F.count_if("open").alias("n_open"), F.count_if(~F.col("open")).alias("n_settled")).filter("n_open > 0"))
+    few = (F.col("n_open") <= BLOCK) & (F.col("n_settled") == 0)
+    groups = sizes.filter(few).agg(F.coalesce(F.sum("n_open"), F.lit(0))).first()[0] // BLOCK + 1
+    opened, settled = (F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n_open", "n_settled"))
+    place = F.xxhash64("node", F.lit("block"))
+    block = F.when(F.col("open"), F.pmod(place, opened)).otherwise(opened + F.pmod(place, settled)).cast("int")
+    others = F.sequence(F.lit(0), F.when(F.col("open"), opened + settled).otherwise(opened) - 1)
+    pair = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
+    return (
+        members.join(sizes, "component").withColumn("block", block).withColumn("other", F.explode(others))
+        .withColumn("task", F.when(few, F.pmod(F.xxhash64("component"), F.lit(groups))).otherwise(pair))
         .select("task", "component", "block", "node", "shingles")
     )
 
+
+def links_in_tasks(dealt: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``(a, b)`` that connect the nodes which each task finds linked."""
+
     def linked(group: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int]] = []
         for _, cluster in group.groupby("component", sort=False):
@@ -198,15 +206,40 @@ def confirmed_links(members: DataFrame, similarity: int) -> DataFrame:
     return dealt.groupBy("task").applyInPandas(linked, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
+def confirmed_links(members: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``(a, b)`` that connect all nodes linked at ``similarity`` percent.
+
+    ``members`` has ``component``, ``node`` and the full set as ``shingles``.
+    About ``BLOCK`` nodes of each component are compared with all others first.
+    Nodes that this connects to the component's largest group need no comparison
+    among themselves; only those outside of it are compared with all others.
+    """
+    sizes = checkpointed(members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")))
+    first = members.join(sizes, "component").withColumn("open", F.pmod(F.xxhash64("node"), F.col("blocks")) == 0)
+    links = checkpointed(links_in_tasks(dealt_to_tasks(first), similarity))
+    if sizes.filter("blocks > 1").isEmpty():
+        return links
+    reached = connected_components(links).withColumnRenamed("component", "reached")
+    left = checkpointed(
+        first.filter("blocks > 1").select("component", "node", "open")
+        .join(reached, "node", "left").withColumn("reached", F.coalesce("reached", "node"))
+    )
+    largest = left.groupBy("component", "reached").count().groupBy("component").agg(F.max_by("reached", F.struct("count", "reached")).alias("largest"))
+    again = left.filter(~F.col("open")).join(largest, "component").select("node", (F.col("reached") != F.col("largest")).alias("open"))
+    return links.unionByName(links_in_tasks(dealt_to_tasks(members.join(again, "node")), similarity))
+
+
+def near_duplicates(documents: DataFrame, words: int = 5, similarity: int = 80, missed: float = 5e-4) -> DataFrame:
     """Every document with the size of its shingle set and its group.
 
     Documents are linked if their sets of ``words``-word shingles (A-Z in lower
     case) are similar to ``similarity`` percent; ``component_id`` is the
     smallest ``doc_id`` (an integer) that links reach.  Texts with fewer words
     are one shingle.  Null or blank texts, and documents without id, stay alone.
+    Repeated rows stay repeated; an empty table gives an empty result.  ``missed``
+    is how often a pair at the very threshold may go unseen; less costs more keys.
     """
-    chunks = chunks_needed(similarity / 100)
+    chunks = chunks_needed(similarity / 100, missed)
     rows = checkpointed(described(documents, words, chunks))
     nodes = checkpointed(
         rows.filter("set_name is not null and doc_id is not null").groupBy("set_name")

@@ -235,6 +235,32 @@ def test_other_names_of_licenses(spark):
     assert {r.text: ",".join(sorted({d.label for d in r.detections})) for r in got} == named
 
 
+def test_license_detections_match_brute_force(spark):
+    """Every rule at every word, and every detection compared with all others, on made-up texts."""
+    rng = random.Random(4)
+    vocabulary = "mit license licensed under the apache 2 0 bsd 3 clause gnu general public gpl v2 or and version isc cc by sa 4 all rights reserved word".split()
+    texts = [" ".join(rng.choice(vocabulary) for _ in range(n)) for n in (0, 1, 5, 40, 300, 300)] + ["MIT license, " * 200]
+    rules = [(r.label, re.compile(f"({r.lead})({r.pattern})"), r.priority, f" {r.keyword}") for r in spark.range(1).select(F.inline(license_scan.rules())).collect()]
+    got = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        words = f" {' '.join(re.findall('[0-9a-z]+', row.text.lower()))} "
+        found = []
+        for at, start in enumerate(m.start() for m in re.finditer(" (?=.)", words)):
+            for label, rule, priority, keyword in rules:
+                if keyword in words and (m := rule.match(words, start)):
+                    found.append((label, at + m[1].count(" "), at + m[0].count(" ") - 1, priority))
+        spans = {d[1:] for d in found}
+        open_ones = {(a, b, p) for a, b, p in spans if not any(x <= a and y >= b and (y - x > b - a or q > p) for x, y, q in spans)}
+        assert sorted((d.label, d.first, d.last, d.priority) for d in row.detections) == sorted(d for d in found if d[1:] in open_ones)
+
+
+def test_long_text_full_of_license_names(spark):
+    repeats = 50_000
+    row = license_scan.scan_licenses(spark.createDataFrame([("MIT license. " * repeats,)], "text string")).select("n_words", F.size("detections").alias("n")).first()
+    assert row.n_words == 2 * repeats and row.n >= repeats
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header><a href=/>Site name</a></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>A &amp; B</h1><p><b>First   text,<br>second&nbsp;line.<p>Next one is a longer sentence.</p><div class="ad">Buy it now.</div>
@@ -350,6 +376,20 @@ def test_near_duplicates_match_brute_force(spark, texts, words, similarity, monk
     assert got == linked_groups(rows, words, similarity)
 
 
+def test_large_groups_are_compared_in_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    sets = [np.unique(np.append(np.arange(100, dtype=np.uint64), np.uint64(1000 + i))) for i in range(640)]
+    copies = []
+    real = near_dedup.links_in_tasks
+    monkeypatch.setattr(near_dedup, "links_in_tasks", lambda dealt, similarity: copies.append(dealt.count()) or real(dealt, similarity))
+    for n in (320, 640):
+        members = spark.createDataFrame([(1, i, sets[i].tobytes()) for i in range(n)], "component long, node long, shingles binary")
+        copies.clear()
+        groups = near_dedup.connected_components(near_dedup.confirmed_links(members, 85))
+        assert groups.count() == n and groups.select("component").distinct().count() == 1
+        assert sum(copies) < 5 * n  # all pairs of blocks would take 20 and 40 copies of each
+
+
 def test_one_document_of_each_group_stays(documents, nothing):
     left = near_dedup.drop_near_duplicates(documents)
     assert left.columns == documents.columns
