@@ -164,33 +164,32 @@ def stars(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tup
     return found
 
 
-def dealt_to_tasks(members: DataFrame) -> DataFrame:
+def dealt_to_tasks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """``members`` in tasks that together compare every ``open`` node with all of its component.
 
-    Components with one block go many to a task.  Larger ones are cut in blocks,
-    with a task for each pair of blocks of which one or both are open.
+    ``sizes`` has the nodes ``n`` of each component, and in how many blocks its
+    ``opened`` and ``settled`` ones are cut.  Components with one block go many to a
+    task; others get one for each pair of blocks of which one or both are open.
     """
-    sizes = checkpointed(members.groupBy("component").agg(F.count_if("open").alias("n_open"), F.count_if(~F.col("open")).alias("n_settled")).filter("n_open > 0"))
-    few = (F.col("n_open") <= BLOCK) & (F.col("n_settled") == 0)
-    groups = sizes.filter(few).agg(F.coalesce(F.sum("n_open"), F.lit(0))).first()[0] // BLOCK + 1
-    opened, settled = (F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n_open", "n_settled"))
+    single = F.col("opened") + F.col("settled") == 1
+    groups = sizes.filter(single).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // BLOCK + 1
     place = F.xxhash64("node", F.lit("block"))
-    block = F.when(F.col("open"), F.pmod(place, opened)).otherwise(opened + F.pmod(place, settled)).cast("int")
-    others = F.sequence(F.lit(0), F.when(F.col("open"), opened + settled).otherwise(opened) - 1)
+    block = F.when(F.col("open"), F.pmod(place, "opened")).otherwise(F.col("opened") + F.pmod(place, "settled")).cast("int")
+    others = F.sequence(F.lit(0), F.when(F.col("open"), F.col("opened") + F.col("settled")).otherwise(F.col("opened")).cast("int") - 1)
     pair = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
     return (
         members.join(sizes, "component").withColumn("block", block).withColumn("other", F.explode(others))
-        .withColumn("task", F.when(few, F.pmod(F.xxhash64("component"), F.lit(groups))).otherwise(pair))
+        .withColumn("task", F.when(single, F.pmod(F.xxhash64("component"), F.lit(groups))).otherwise(pair))
         .select("task", "component", "block", "node", "shingles")
     )
 
 
 def links_in_tasks(dealt: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``(a, b)`` that connect the nodes which each task finds linked."""
+    """``(component, a, b)`` with pairs that connect the nodes which each task finds linked."""
 
     def linked(group: pd.DataFrame) -> pd.DataFrame:
-        found: list[tuple[int, int]] = []
-        for _, cluster in group.groupby("component", sort=False):
+        found: list[tuple[int, int, int]] = []
+        for component, cluster in group.groupby("component", sort=False):
             sides = []
             for _, side in cluster.groupby("block"):
                 sets = [np.frombuffer(x, np.uint64) for x in side["shingles"]]
@@ -200,33 +199,40 @@ def links_in_tasks(dealt: DataFrame, similarity: int) -> DataFrame:
             hits = 100 * common >= similarity * (sizes_a[:, None] + sizes_b[None, :] - common)
             if len(sides) == 1:
                 np.fill_diagonal(hits, False)
-            found += stars(hits, a, b)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            found += [(component, *link) for link in stars(hits, a, b)]
+        return pd.DataFrame(found, columns=["component", "a", "b"], dtype="int64")
 
-    return dealt.groupBy("task").applyInPandas(linked, "a long, b long")
+    return dealt.groupBy("task").applyInPandas(linked, "component long, a long, b long")
 
 
 def confirmed_links(members: DataFrame, similarity: int) -> DataFrame:
     """Pairs ``(a, b)`` that connect all nodes linked at ``similarity`` percent.
 
-    ``members`` has ``component``, ``node`` and the full set as ``shingles``.
-    About ``BLOCK`` nodes of each component are compared with all others first.
-    Nodes that this connects to the component's largest group need no comparison
-    among themselves; only those outside of it are compared with all others.
+    ``members`` has ``component``, ``node`` (a hash) and the full set as ``shingles``.
+    The smallest nodes of each component, about ``BLOCK``, are compared with all
+    others first.  Those linked to the busiest of them need no comparison among
+    themselves; only the nodes left open are compared with the rest.
     """
-    sizes = checkpointed(members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")))
-    first = members.join(sizes, "component").withColumn("open", F.pmod(F.xxhash64("node"), F.col("blocks")) == 0)
-    links = checkpointed(links_in_tasks(dealt_to_tasks(first), similarity))
-    if sizes.filter("blocks > 1").isEmpty():
+    blocks = F.ceil(F.col("n") / BLOCK)
+    sizes = checkpointed(members.groupBy("component").agg(F.count(F.lit(1)).alias("n")).withColumns({"opened": F.lit(1), "settled": (blocks - 1).cast("int")}))
+    smallest = (F.col("settled") == 0) | ((F.col("node") / 2.0**64 + 0.5) * (F.col("settled") + 1) < 1)
+    large = sizes.filter("settled > 0").select("component", "settled")
+    first = members.join(sizes.select("component", "settled"), "component").withColumn("open", smallest).drop("settled")
+    links = links_in_tasks(dealt_to_tasks(first, sizes), similarity)
+    if large.isEmpty():
         return links
-    reached = connected_components(links).withColumnRenamed("component", "reached")
-    left = checkpointed(
-        first.filter("blocks > 1").select("component", "node", "open")
-        .join(reached, "node", "left").withColumn("reached", F.coalesce("reached", "node"))
-    )
-    largest = left.groupBy("component", "reached").count().groupBy("component").agg(F.max_by("reached", F.struct("count", "reached")).alias("largest"))
-    again = left.filter(~F.col("open")).join(largest, "component").select("node", (F.col("reached") != F.col("largest")).alias("open"))
-    return links.unionByName(links_in_tasks(dealt_to_tasks(members.join(again, "node")), similarity))
+    links = checkpointed(links)
+    counts = links.join(large, "component").groupBy("component", "a").count()
+    busiest = counts.groupBy("component").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+    settled = links.join(busiest, ["component", "a"]).select(F.col("b").alias("node"), F.lit(False).alias("open")).distinct()
+    rest = members.select("component", "node").join(large, "component").filter(~smallest).drop("settled")
+    rest = checkpointed(rest.join(settled, "node", "left").withColumn("open", F.coalesce("open", F.lit(True))))
+    cut = [F.ceil(F.count_if(which) / BLOCK).cast("int").alias(name) for name, which in (("opened", F.col("open")), ("settled", ~F.col("open")))]
+    sizes = checkpointed(rest.groupBy("component").agg(F.count(F.lit(1)).alias("n"), *cut).filter("opened > 0"))
+    if sizes.isEmpty():
+        return links
+    again = members.join(rest.select("node", "open"), "node")
+    return links.unionByName(links_in_tasks(dealt_to_tasks(again, sizes), similarity))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, similarity: int = 80, missed: float = 5e-4) -> DataFrame:

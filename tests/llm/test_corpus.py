@@ -383,7 +383,7 @@ def test_large_groups_are_compared_in_linear_work(spark, monkeypatch):
     real = near_dedup.links_in_tasks
     monkeypatch.setattr(near_dedup, "links_in_tasks", lambda dealt, similarity: copies.append(dealt.count()) or real(dealt, similarity))
     for n in (320, 640):
-        members = spark.createDataFrame([(1, i, sets[i].tobytes()) for i in range(n)], "component long, node long, shingles binary")
+        members = spark.createDataFrame([(1, i, sets[i].tobytes()) for i in range(n)], "component long, node long, shingles binary").withColumn("node", F.xxhash64("node"))
         copies.clear()
         groups = near_dedup.connected_components(near_dedup.confirmed_links(members, 85))
         assert groups.count() == n and groups.select("component").distinct().count() == 1
