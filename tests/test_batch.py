@@ -157,3 +157,24 @@ def test_partition_move_is_stored_once(spark, tmp_path):
     assert sorted((r["customer_number"], r["created_year"], r["created_month"]) for r in rows) == [
         ("5", "2020", "07"), ("6", "2019", "03")]
     assert len(rows) == 2
+
+
+def test_a_batch_stages_only_what_it_changes(spark, tmp_path):
+    """And its rows can be published again over a table that holds only some of them."""
+    table, first, second = (str(tmp_path / name) for name in ("table", "first", "second"))
+    create_table(spark, table)
+    old = [message(customer=str(n), changed=t(1), created="2018-05-05 00:00:00") for n in range(4)]
+    process_batch(spark, feed(spark, old), table, first)
+    moved = message(customer="1", changed=t(2), created="2019-01-01 00:00:00", name="moved")
+    process_batch(spark, feed(spark, [moved]), table, second)
+    assert [r.customer_number for r in spark.read.parquet(f"{second}/rows").collect()] == ["1"]
+
+    def rows():
+        return sorted(map(tuple, read_table(spark, table).select("customer_number", "message_name", "created_year").collect()))
+
+    want = rows()
+    assert [r[0] for r in want] == ["0", "1", "2", "3"] and want[1][1:] == ("moved", "2019")
+    half = read_table(spark, table).filter("created_year = '2018'").localCheckpoint()
+    half.write.mode("overwrite").partitionBy("created_year", "created_month").parquet(table)  # the moved row is lost
+    assert process_batch(spark, feed(spark, [moved]), table, second).republished
+    assert rows() == want
