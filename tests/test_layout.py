@@ -10,6 +10,7 @@ from changefold.operators.merge import change_feed, evolve_schema, touched_parti
 from changefold.plans import inputs as I, merging
 from changefold.plans.batch import process_batch, seed_table
 from changefold.profile import PROFILE
+from changefold.sources import topic
 from changefold.sources.locations import index_path, located_partitions
 from changefold.sources.tables import partition_folder, partitions_of, read_table
 
@@ -102,3 +103,11 @@ def test_reports_on_the_merge_read_the_topic_once(spark, small_dir):
     for job in (merging.contact_sheet, merging.change_feed, merging.child_map_sizes):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert I.FEED not in plan
+
+
+def test_tasks_do_not_grow_with_the_source(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic, "RECORDS_PER_TASK", 5)
+    spark.range(100).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    spread = topic.spread_files(spark.read.parquet(str(tmp_path / "rows")))
+    assert spread.rdd.getNumPartitions() == 20
+    assert max(map(len, spread.rdd.glom().collect())) <= 10
