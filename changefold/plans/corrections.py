@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from changefold.operators.actions import after_deletion, deletion_times, validate_actions
 from changefold.operators.collapse import collapse_batch, needed_records
 from changefold.operators.derive import derive_changes
-from changefold.operators.envelope import envelope_field, valid_records
+from changefold.operators.envelope import valid_records
 from changefold.operators.masking import masked_copy as masked
 from changefold.operators.merge import evolve_schema, upsert
 from changefold.plans import inputs as I
-from changefold.plans.batch import process_batch, seed_table
+from changefold.plans.batch import process_batch, seed_table, staged_changes
 from changefold.profile import PROFILE
 from changefold.session import checkpointed, job_dir
 from changefold.sources.tables import partition_filter, partitions_of, read_table, rewrite_partitions
@@ -47,10 +47,16 @@ def retract(spark: SparkSession, table: str, before: DataFrame, records: DataFra
     from ``source`` are merged again without these; only partitions that hold them,
     before or after, are rewritten.  Returns those partitions.
     """
-    from_source = F.coalesce(envelope_field("metadata.messageSource") == source, F.lit(False))
-    changes = checkpointed(derive_changes(records.withColumn("retracted", from_source), ("retracted",)))
-    affected = checkpointed(changes.filter("retracted").select(PROFILE.key).distinct())
-    others = changes.filter("not retracted").join(affected, PROFILE.key, "left_semi")
+    return retract_changes(spark, table, before, checkpointed(derive_changes(records)), source, staging)
+
+
+def retract_changes(
+    spark: SparkSession, table: str, before: DataFrame, changes: DataFrame, source: str, staging: str
+) -> list[tuple]:
+    """``retract`` by the messages' change rows, such as those that their merge has staged."""
+    retracted = F.coalesce(F.col("message_source") == source, F.lit(False))
+    affected = checkpointed(changes.filter(retracted).select(PROFILE.key).distinct())
+    others = changes.filter(~retracted).join(affected, PROFILE.key, "left_semi")
     earlier = evolve_schema(before).join(affected, PROFILE.key, "left_semi")
     again = checkpointed(upsert(earlier, checkpointed(collapse_batch(others))))
     current = read_table(spark, table)
@@ -67,7 +73,7 @@ def retract_source(spark: SparkSession, data_dir: str, source: str = "batchload"
     table, stored = f"{folder}/table", I.store(spark, data_dir)
     seed_table(spark, stored, table)
     process_batch(spark, I.feed(spark, data_dir), table, f"{folder}/merge", keep=FEED_KEYS, quarantine=f"{folder}/quarantine")
-    retract(spark, table, stored, valid_records(I.validated_feed(spark, data_dir)), source, f"{folder}/retraction")
+    retract_changes(spark, table, stored, staged_changes(spark, f"{folder}/merge"), source, f"{folder}/retraction")
     return read_table(spark, table)
 
 

@@ -50,6 +50,13 @@ def test_retraction_is_as_if_never_sent(spark, request, which, folder, tmp_path)
     assert contents(corrections.read_table(spark, table)) == want
 
 
+def test_retraction_reads_the_topic_once(spark, small_dir, monkeypatch):
+    reads, feed = [], I.feed
+    monkeypatch.setattr(I, "feed", lambda *args: reads.append(args) or feed(*args))
+    corrections.retract_source(spark, small_dir)
+    assert len(reads) == 1
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_compacted_topic_builds_the_same_profiles(spark, request, which, folder):
     data_dir = request.getfixturevalue(which)
