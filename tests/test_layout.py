@@ -1,6 +1,7 @@
 """Tables split by a hash of the customer, the index of partitions, and changes left by the merge."""
 
 import os
+import re
 from dataclasses import replace
 
 import pytest
@@ -10,7 +11,7 @@ from changefold.operators.merge import change_feed, evolve_schema, touched_parti
 from changefold.plans import inputs as I, merging
 from changefold.plans.batch import process_batch, seed_table
 from changefold.profile import PROFILE
-from changefold.sources import topic
+from changefold.sources import archive, topic
 from changefold.sources.locations import index_path, located_partitions
 from changefold.sources.tables import partition_folder, partitions_of, read_table
 
@@ -111,3 +112,13 @@ def test_tasks_do_not_grow_with_the_source(spark, tmp_path, monkeypatch):
     spread = topic.spread_files(spark.read.parquet(str(tmp_path / "rows")))
     assert spread.rdd.getNumPartitions() == 20
     assert max(map(len, spread.rdd.glom().collect())) <= 10
+
+
+def test_runs_read_only_their_dates(spark, small_dir, tmp_path):
+    whole = I.archive(spark, small_dir)
+    split = archive.split_by_date(whole, str(tmp_path / "split"))
+    dates = ["2025-12-02", "2025-12-03"]
+    got, want = archive.select_folders(split, dates), archive.select_folders(whole, dates)
+    assert want.count() > 0 and got.columns == want.columns
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    assert re.search(r"PartitionFilters: \[[^\]]*folder_date", got._jdf.queryExecution().executedPlan().toString())
