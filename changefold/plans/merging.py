@@ -26,11 +26,10 @@ from changefold.functions.lineage import (
 )
 from changefold.operators import merge as M
 from changefold.operators import reports as R
-from changefold.operators.collapse import collapse_batch
 from changefold.operators.envelope import REASON_COL, TEXT_COL, validate_newer_messages
 from changefold.plans import inputs as I
 from changefold.plans.batch import process_batch, seed_table
-from changefold.session import job_dir
+from changefold.session import checkpointed, job_dir
 from changefold.profile import PROFILE, stored_spec
 from changefold.sources.tables import read_table, write_table
 from changefold.spec import EntitySpec
@@ -190,8 +189,8 @@ def earliest_record_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def profiles_as_of(spark: SparkSession, data_dir: str, cutoff: int = AS_OF_CUTOFF) -> DataFrame:
     """Profiles as they stood at a cutoff version: the stored table merged with
     the topic's messages older than the cutoff."""
-    changes = I.feed_changes(spark, data_dir, keep=()).filter(F.col("last_updated") < F.lit(cutoff))
-    return M.upsert(M.evolve_schema(I.store(spark, data_dir)), collapse_batch(changes))
+    batch = checkpointed(I.feed_batch(spark, data_dir, before=cutoff))
+    return M.upsert(M.evolve_schema(I.store(spark, data_dir)), batch)
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from changefold.operators.merge import touched_partitions, upsert
 from changefold.plans import archive, changes, inputs as I, merging, monitoring
 from changefold.plans.batch import seed_table
 from changefold.sources import archive as A
+from changefold.sources import topic
 from changefold.sources.tables import partition_filter, partitions_of, read_table
 
 
@@ -56,3 +57,17 @@ def test_message_day_filter_precedes_parsing(spark, small_dir):
 def test_collapse_has_partial_aggregation(spark, small_dir):
     text = plan(changes.collapse_batch(spark, small_dir))
     assert text.count("partial_max_by") >= 1
+
+
+def test_collapse_sorts_child_entries_without_scalars(spark, small_dir):
+    text = changes.collapse_batch(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    entries = [line for line in text.splitlines() if "Aggregate [customer_number" in line and "child_key" in line.split("],")[0]]
+    assert entries and not any("message_name" in line for line in entries)
+
+
+def test_rows_of_a_key_are_dealt_to_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic, "RECORDS_PER_TASK", 100)
+    path = str(tmp_path / "rows")
+    spark.range(4000).select((F.col("id") % 50).cast("string").alias("k")).write.parquet(path)
+    tasks = topic.spread_by_key(spark.read.parquet(path), "k").groupBy("k", F.spark_partition_id()).count()
+    assert [r["count"] for r in tasks.collect()] == [80] * 50
