@@ -199,3 +199,13 @@ def test_elements_may_repeat_a_name_or_be_null(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.from_json("t", "array<map<string,string>>").alias("raw"))
     got = [r[0] for r in df.select(CH.stamp_list_elements(F.col("raw"), F.lit("now"))).collect()]
     assert got == [[{"k": "1", "usage": "y", "last_updated_timestamp": "now"}, None, {"last_updated_timestamp": "now"}], [], None]
+
+
+def test_attributes_of_a_child_are_looked_up_once(spark):
+    # Made-up address with padded, blank and missing values.
+    sent = {"customerID": "7", "addressID": "1", "cityIATACode": "\t DXB\u0001", "preferredIndicator": " \n", "locationID": "L 1"}
+    df = spark.createDataFrame([([sent],)], "raw array<map<string,string>>")
+    keyed = df.select(CH.key_children(F.col("raw"), ADDRESSES, F.lit("now"), F.lit("then")).alias("m"))
+    entry = keyed.first()["m"]["7.1"]
+    assert (entry["city_code"], entry["pref_address_flag"], entry["location_id"], entry["location_details"]) == ("DXB", None, "L 1", None)
+    assert keyed._jdf.queryExecution().optimizedPlan().toString().count("[cityIATACode]") == 1
